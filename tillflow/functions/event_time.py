@@ -25,50 +25,58 @@ EPOCH = r"^\d{9,10}$"
 DAY_FIRST_SLASH = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
 DAY_FIRST_DOT = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
 COMPACT = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
-ZONE = r"^([+-])(\d{2}):(\d{2})$"
+# Day-first with the same separator twice, and the compact form, rewritten year-first.
+_DAY_FIRST = r"^(\d{2})([/.])(\d{2})\2(\d{4}) (\d{2}:\d{2}:\d{2})$"
+_ZONE_AT_END = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _strip(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _canonical(t: Column) -> Column:
+    """Day-first and compact spellings rewritten as ``yyyy-MM-dd HH:mm:ss``."""
+    day_first = F.regexp_replace(t, _DAY_FIRST, "$4-$3-$1 $5")
+    return F.regexp_replace(day_first, COMPACT, "$1-$2-$3 $4:$5:$6")
 
 
-def _utc_wallclock(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    """A UTC timestamp from fields, or null for an impossible date or time."""
-    ok = (y >= 1) & (s <= 59)
-    return F.when(ok, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
+def _digits(t: Column, pos: int, n: int) -> Column:
+    return F.substring(t, pos, n).try_cast("int")
 
 
-def _year_first(t: Column) -> Column:
-    local = _utc_wallclock(*(_part(t, YEAR_FIRST, i) for i in (1, 2, 3, 5, 6, 7)))
-    zone = F.regexp_extract(t, YEAR_FIRST, 9)
-    sign = F.when(F.regexp_extract(zone, ZONE, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    zh = _part(zone, ZONE, 2)
-    zm = _part(zone, ZONE, 3)
-    offset = (
-        F.when((zone == "") | (zone == "Z"), F.lit(0))
-        .when((zh <= 23) & (zm <= 59), sign * (zh * 3600 + zm * 60))
-    )
+def _year_first(c: Column) -> Column:
+    """A canonical year-first text (already validated) to a UTC timestamp."""
+    y, mo, d = _digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2)
+    h, mi, sec = _digits(c, 12, 2), _digits(c, 15, 2), _digits(c, 18, 2)
+    local = F.when((y >= 1) & (sec <= 59), F.try_make_timestamp(y, mo, d, h, mi, sec, F.lit("UTC")))
+    zone = F.regexp_extract(c, _ZONE_AT_END, 1)
+    zh, zm = _digits(zone, 2, 2), _digits(zone, 5, 2)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = F.when(zone.isin("", "Z"), F.lit(0)).when((zh <= 23) & (zm <= 59), sign * (zh * 3600 + zm * 60))
     return F.timestamp_seconds(F.unix_seconds(local) - offset)
 
 
-def _day_first(t: Column, pattern: str) -> Column:
-    return _utc_wallclock(*(_part(t, pattern, i) for i in (3, 2, 1, 4, 5, 6)))
+def event_time_parts(text: Column) -> tuple[Column, Column]:
+    """The stripped text and its canonical year-first spelling.
+
+    Jobs that parse many rows compute these two as columns of their own (one
+    projection) and hand them to ``parse_event_time_parts``, so the text is
+    stripped and rewritten once per row rather than at every reference.
+    """
+    t = _strip(text)
+    return t, _canonical(t)
+
+
+def parse_event_time_parts(stripped: Column, canonical: Column) -> Column:
+    """``parse_event_time`` from the columns of ``event_time_parts``."""
+    return F.when(stripped.rlike(EPOCH), F.timestamp_seconds(stripped.try_cast("bigint"))).when(
+        canonical.rlike(YEAR_FIRST), _year_first(canonical)
+    )
 
 
 def parse_event_time(text: Column) -> Column:
     """Event-time text to a UTC ``timestamp``, null when no accepted spelling fits."""
-    t = _strip(text)
-    return (
-        F.when(t.rlike(YEAR_FIRST), _year_first(t))
-        .when(t.rlike(EPOCH), F.timestamp_seconds(t.try_cast("bigint")))
-        .when(t.rlike(DAY_FIRST_SLASH), _day_first(t, DAY_FIRST_SLASH))
-        .when(t.rlike(DAY_FIRST_DOT), _day_first(t, DAY_FIRST_DOT))
-        .when(t.rlike(COMPACT), _utc_wallclock(*(_part(t, COMPACT, i) for i in range(1, 7))))
-    )
+    return parse_event_time_parts(*event_time_parts(text))
 
 
 def event_time_spelling(text: Column, parsed: Column) -> Column:
@@ -90,3 +98,14 @@ def event_time_spelling(text: Column, parsed: Column) -> Column:
 def month_key(ts: Column) -> Column:
     """``yyyyMM`` as an int, the partition key of the stored tables."""
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
+
+
+def timestamp_literal(value) -> Column:
+    """A timestamp literal; naive datetimes and text are read as UTC."""
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        return F.lit(value)
+    return F.lit(value).cast("timestamp")

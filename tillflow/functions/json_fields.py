@@ -8,11 +8,10 @@ from ``schema_of_variant``, which tells a JSON string from a number; reading a
 field with ``try_variant_get(..., 'string')`` alone would turn numbers into
 text and hide wrong types.
 
-Kinds: ``missing`` (no such key), ``null``, ``string``, ``int`` (an integer
-without fraction or exponent that fits a bigint), ``int_overflow`` (such an
-integer beyond the bigint range, which the variant keeps as a whole decimal of
-19 or more digits), ``number`` (any other number) and ``other`` (booleans,
-objects, arrays).
+Kinds are read from the variant type name: a string, an integer without
+fraction or exponent that fits a bigint, such an integer beyond the bigint
+range (kept as a whole decimal of 19 or more digits), any other number, or
+JSON null; a missing key has no type at all.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ _END_MARKER_JSON = "\\u0001tillflow-eol"
 
 # JSON white space before the opening brace of an object (LF is never in a line).
 _OBJECT_START = r"^[ \t\r]*\{"
-_INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def wrapped_json(line: Column) -> Column:
@@ -54,18 +52,39 @@ def field(obj: Column, name: str) -> Column:
     return F.variant_get(obj, f"$.{name}", "variant")
 
 
-def kind(obj: Column, name: str) -> Column:
-    """The JSON kind of a field of an object variant (see the module notes)."""
-    t = F.schema_of_variant(field(obj, name))
-    return (
-        F.when(t.isNull(), F.lit("missing"))
-        .when(t == "VOID", F.lit("null"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t.isin(*_INT_TYPES), F.lit("int"))
-        .when(t.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"), F.lit("int_overflow"))
-        .when(t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT"), F.lit("number"))
-        .otherwise(F.lit("other"))
-    )
+def type_name(obj: Column, name: str) -> Column:
+    """The variant type of a field: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``,
+    ``DOUBLE``, ``VOID`` (JSON null), ``BOOLEAN``, ``OBJECT<...>``, ``ARRAY<...>``,
+    or null when the key is missing."""
+    return F.schema_of_variant(field(obj, name))
+
+
+# Variant type names by JSON kind. A JSON integer beyond the bigint range is
+# kept as a whole decimal of 19 to 38 digits.
+INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+INT_OVERFLOW_TYPES = tuple(f"DECIMAL({p},0)" for p in range(19, 39))
+ABSENT_TYPES = ("VOID",)
+
+
+def is_int(t: Column) -> Column:
+    return t.isin(*INT_TYPES)
+
+
+def is_int_overflow(t: Column) -> Column:
+    return t.isin(*INT_OVERFLOW_TYPES)
+
+
+def is_absent(t: Column) -> Column:
+    """Missing key or JSON null."""
+    return t.isNull() | t.isin(*ABSENT_TYPES)
+
+
+def is_number(t: Column) -> Column:
+    return t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT", *INT_TYPES)
+
+
+def is_text(t: Column) -> Column:
+    return t == "STRING"
 
 
 def text_value(obj: Column, name: str) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import json_fields as J
-from tillflow.functions.event_time import parse_event_time
+from tillflow.functions.event_time import event_time_parts, parse_event_time_parts
 from tillflow.functions.money import overflows
 from tillflow.schemas import (
     MOVEMENT_TEXT_FIELDS,
@@ -107,7 +107,8 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
     ``outcome`` (``blank``, ``accepted`` or a reject reason), ``reject_reason``,
     ``event_time_text`` (the field when it is a string), ``event_time_ts``
     (its parsed UTC time), ``price_sent`` (a price field with a non-null value
-    was present) and the wire fields, null on rejected and blank lines.
+    was present), ``sent_<money field>`` (the number sent, on any object line)
+    and the wire fields, null on rejected and blank lines.
     """
     lines = message_lines(messages)
     parsed = lines.select(
@@ -126,58 +127,56 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
         J.object_of(F.col("_w")).alias("_o"),
     )
     obj = F.col("_o")
-    kinds = {f: J.kind(obj, f) for f in spec.fields}
     typed = objects.select(
         *KEY,
         "sent_at",
         "line",
         "is_blank",
         "is_object",
-        *[kinds[f].alias(f"_k_{f}") for f in spec.fields],
+        *[J.type_name(obj, f).alias(f"_t_{f}") for f in spec.fields],
         *[J.text_value(obj, f).alias(f"_v_{f}") for f in spec.text],
         *[J.long_value(obj, f).alias(f"_v_{f}") for f in spec.ints],
         *[J.double_value(obj, f).alias(f"_v_{f}") for f in spec.money],
     )
 
-    def k(f: str) -> Column:
-        return F.col(f"_k_{f}")
+    def t(f: str) -> Column:
+        return F.col(f"_t_{f}")
 
     def v(f: str) -> Column:
         return F.col(f"_v_{f}")
 
-    absent = ("missing", "null")
-    wrong = [~k(f).isin("string", *absent) for f in spec.text]
-    wrong += [~k(f).isin("int", "int_overflow", *absent) for f in spec.ints]
-    wrong += [~k(f).isin("int", "int_overflow", "number", *absent) for f in spec.money]
+    wrong = [~(J.is_absent(t(f)) | J.is_text(t(f))) for f in spec.text]
+    wrong += [~(J.is_absent(t(f)) | J.is_int(t(f)) | J.is_int_overflow(t(f))) for f in spec.ints]
+    wrong += [~(J.is_absent(t(f)) | J.is_number(t(f))) for f in spec.money]
     out_of_range = [
-        (k(f) == "int_overflow") | ((k(f) == "int") & ((v(f) < lo) | (v(f) > hi))) for f, (lo, hi) in spec.ints.items()
+        J.is_int_overflow(t(f)) | (J.is_int(t(f)) & ((v(f) < lo) | (v(f) > hi))) for f, (lo, hi) in spec.ints.items()
     ]
-    overflow = [overflows(v(f)) for f in spec.money]
+    overflow = [J.is_number(t(f)) & overflows(v(f)) for f in spec.money]
 
     def any_of(conds: list[Column]) -> Column:
-        out = F.lit(False)
-        for c in conds:
+        out = conds[0]
+        for c in conds[1:]:
             out = out | c
         return out
 
-    event_time_text = F.when(k("event_time") == "string", v("event_time"))
-    with_time = typed.select(
+    event_time_text = F.when(J.is_text(t("event_time")), v("event_time"))
+    stripped, canonical = event_time_parts(F.col("event_time_text"))
+    with_text = typed.select(
         "*",
         event_time_text.alias("event_time_text"),
-        parse_event_time(F.coalesce(event_time_text, F.lit(""))).alias("event_time_ts"),
-    )
-    reason = _first_reason(
-        [
-            ("malformed", ~F.col("is_object")),
-            ("wrong_type", any_of(wrong)),
-            ("out_of_range", any_of(out_of_range)),
-            ("overflow", any_of(overflow)),
-            ("bad_time", F.col("event_time_ts").isNull()),
-        ]
-    )
-    with_reason = with_time.select(
-        "*", F.when(~F.col("is_blank"), reason).alias("reject_reason")
+    ).select("*", stripped.alias("_et_s"), canonical.alias("_et_c"))
+    with_time = with_text.select(
+        "*", parse_event_time_parts(F.col("_et_s"), F.col("_et_c")).alias("event_time_ts")
     )
+    checks = [
+        ("malformed", ~F.col("is_object")),
+        ("wrong_type", any_of(wrong)),
+        ("out_of_range", any_of(out_of_range)),
+    ]
+    if overflow:
+        checks.append(("overflow", any_of(overflow)))
+    checks.append(("bad_time", F.col("event_time_ts").isNull()))
+    with_reason = with_time.select("*", F.when(~F.col("is_blank"), _first_reason(checks)).alias("reject_reason"))
     accepted = F.col("reject_reason").isNull() & ~F.col("is_blank")
 
     def wire(f: str) -> Column:
@@ -190,8 +189,8 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
             default = F.lit(0)
         return F.when(accepted, F.coalesce(v(f), default).cast(dtype)).alias(f)
 
-    price_sent = ~k("price").isin(*absent) if "price" in spec.money else F.lit(True)
-    return with_reason.select(
+    price_sent = ~J.is_absent(t("price")) if "price" in spec.money else F.lit(True)
+    decoded = with_reason.select(
         *KEY,
         "sent_at",
         "line",
@@ -203,10 +202,28 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
         .alias("outcome"),
         "reject_reason",
         "event_time_text",
-        F.when(accepted, F.col("event_time_ts")).alias("event_time_ts"),
+        "event_time_ts",
         F.when(accepted, price_sent).alias("price_sent"),
+        *[
+            F.when(J.is_number(t(f)), v(f)).alias(f"sent_{f}")
+            for f in spec.money
+        ],
         *[wire(f) for f in spec.fields],
     )
+    return _settled(decoded)
+
+
+def _settled(df: DataFrame) -> DataFrame:
+    """The same rows, emitted through a one-row generator per input row.
+
+    Catalyst pushes a filter on a projected column below the projection by
+    inlining the column's expression into the filter. For the decode that
+    would evaluate the whole decode twice per line (once to filter, once to
+    project) and overflow the generated-code size limit. A filter cannot move
+    below a generator, so every consumer's filter on ``outcome`` or
+    ``reject_reason`` applies to the decoded values as computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def decode_sale_lines(messages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.event_time import month_key
+from tillflow.functions.event_time import month_key, timestamp_literal
 from tillflow.functions.money import to_money
 from tillflow.schemas import MOVEMENTS_TABLE_SCHEMA, SALES_TABLE_SCHEMA
 
@@ -22,12 +22,7 @@ from tillflow.schemas import MOVEMENTS_TABLE_SCHEMA, SALES_TABLE_SCHEMA
 
 def processing_time(clock: dt.datetime | str | None = None) -> Column:
     """The write time cut to the second; ``clock`` fixes it (tests, replays)."""
-    if clock is None:
-        now = F.current_timestamp()
-    elif isinstance(clock, dt.datetime):
-        now = F.lit(clock)
-    else:
-        now = F.lit(clock).cast("timestamp")
+    now = F.current_timestamp() if clock is None else timestamp_literal(clock)
     return F.date_trunc("second", now)
 
 
@@ -40,6 +35,7 @@ def normalize_sales(
     clock: dt.datetime | str | None = None,
     fill_defaults: bool = True,
     rounding: str = "truncate",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Accepted sale lines as rows of the stored ``sales`` table.
 
@@ -66,11 +62,14 @@ def normalize_sales(
         "customer_id",
         processing_time(clock).alias("processing_time"),
         month_key(ts).alias("event_month"),
+        *keep,
     )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in SALES_TABLE_SCHEMA.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in SALES_TABLE_SCHEMA.fields], *keep)
 
 
-def normalize_stock_movements(lines: DataFrame, clock: dt.datetime | str | None = None) -> DataFrame:
+def normalize_stock_movements(
+    lines: DataFrame, clock: dt.datetime | str | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Accepted movement lines as rows of the stored ``stock_movements`` table."""
     ts = F.col("event_time_ts")
     out = _accepted(lines).select(
@@ -87,5 +86,6 @@ def normalize_stock_movements(lines: DataFrame, clock: dt.datetime | str | None
         "responsible",
         processing_time(clock).alias("processing_time"),
         month_key(ts).alias("event_month"),
+        *keep,
     )
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in MOVEMENTS_TABLE_SCHEMA.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in MOVEMENTS_TABLE_SCHEMA.fields], *keep)
