@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import json_fields as J
-from tillflow.functions.event_time import event_time_parts, parse_event_time_parts
+from tillflow.functions.event_time import with_event_time
 from tillflow.functions.money import overflows
 from tillflow.schemas import (
     MOVEMENT_TEXT_FIELDS,
@@ -160,14 +160,8 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
         return out
 
     event_time_text = F.when(J.is_text(t("event_time")), v("event_time"))
-    stripped, canonical = event_time_parts(F.col("event_time_text"))
-    with_text = typed.select(
-        "*",
-        event_time_text.alias("event_time_text"),
-    ).select("*", stripped.alias("_et_s"), canonical.alias("_et_c"))
-    with_time = with_text.select(
-        "*", parse_event_time_parts(F.col("_et_s"), F.col("_et_c")).alias("event_time_ts")
-    )
+    with_text = typed.select("*", event_time_text.alias("event_time_text"))
+    with_time = with_event_time(with_text, "event_time_text", "event_time_ts", form_out="event_time_form")
     checks = [
         ("malformed", ~F.col("is_object")),
         ("wrong_type", any_of(wrong)),
@@ -203,6 +197,7 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
         "reject_reason",
         "event_time_text",
         "event_time_ts",
+        "event_time_form",
         F.when(accepted, price_sent).alias("price_sent"),
         *[
             F.when(J.is_number(t(f)), v(f)).alias(f"sent_{f}")

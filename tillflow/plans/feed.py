@@ -86,7 +86,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _object_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-blank JSON-object lines of both topics with their event time."""
-    cols = [*D.KEY, "sent_at", "event_time_text", "event_time_ts"]
+    cols = [*D.KEY, "sent_at", "event_time_text", "event_time_ts", "event_time_form"]
     sales = sale_lines(spark, tables_dir).where("is_object").select(F.lit(SALES_TOPIC).alias("topic"), *cols)
     moves = movement_lines(spark, tables_dir).where("is_object").select(
         F.lit(WAREHOUSE_TOPIC).alias("topic"), *cols
@@ -105,7 +105,10 @@ def event_time_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per topic and event-time spelling, to watch producers drift."""
     lines = _object_lines(spark, tables_dir)
     spelled = lines.select(
-        "topic", event_time_spelling(F.col("event_time_text"), F.col("event_time_ts")).alias("spelling")
+        "topic",
+        event_time_spelling(F.col("event_time_text"), F.col("event_time_form"), F.col("event_time_ts")).alias(
+            "spelling"
+        ),
     )
     return spelled.groupBy("topic", "spelling").agg(F.count(F.lit(1)).alias("lines"))
 

@@ -20,9 +20,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """A message table, read with its declared schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """A message table, read with its declared schema.
+
+    Decoding is CPU-bound per line. When the table has fewer input splits than
+    the cluster has cores (a small table in one Parquet row group), ``spread``
+    deals its rows round-robin over ``defaultParallelism`` partitions so every
+    core decodes; a large table already has more splits than cores and is read
+    as it lies, with no extra shuffle.
+    """
+    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
