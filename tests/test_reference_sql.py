@@ -1,0 +1,45 @@
+import datetime as dt
+import decimal
+
+import duckdb
+import pytest
+
+from tillflow.plans import catalog, consumers, feed
+
+TABLES = ("sales_messages", "warehouse_messages", "products", "offset_commits")
+
+CASES = [
+    ("resume_from_commits", consumers.resume_from_commits, consumers.RESUME_FROM_COMMITS_SQL),
+    ("consumer_lag", consumers.consumer_lag, consumers.CONSUMER_LAG_SQL),
+    ("commit_gaps", consumers.commit_gaps, consumers.COMMIT_GAPS_SQL),
+    ("offset_rewinds", consumers.offset_rewinds, consumers.OFFSET_REWINDS_SQL),
+    ("current_catalog", catalog.current_catalog, catalog.CURRENT_CATALOG_SQL),
+    ("duplicate_messages", feed.duplicate_messages, feed.DUPLICATE_MESSAGES_SQL),
+]
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.astimezone(dt.timezone.utc)
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("name, job, sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_job_matches_reference_sql(spark, data_root, scale, name, job, sql):
+    folder = f"{data_root}/{scale}"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    expected = con.sql(sql)
+    got = job(spark, folder)
+    assert got.columns == expected.columns
+    assert _rows(got.collect()) == _rows(expected.fetchall())

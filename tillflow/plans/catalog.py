@@ -26,3 +26,14 @@ def enrich_with_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.price_mismatches(sale_lines(spark, tables_dir), products(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect): the latest catalogue entry of every product.
+CURRENT_CATALOG_SQL = """
+SELECT product_id, name, category, price, base_cost, drawn_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY product_id ORDER BY drawn_at DESC, name DESC, category DESC, price DESC, base_cost DESC) AS rn
+    FROM products)
+WHERE rn = 1
+"""

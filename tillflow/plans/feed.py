@@ -191,3 +191,21 @@ def dedupe_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stored sale per event id: the copy that arrived first."""
     rows = _normalize_sales(sale_lines(spark, tables_dir), keep=("sent_at", *D.KEY))
     return Q.first_copy_per_event(rows, ("sent_at", *D.KEY))
+
+
+# Reference SQL (DuckDB dialect): byte-identical payloads sent more than once.
+DUPLICATE_MESSAGES_SQL = """
+SELECT topic, first_partition, first_offset, copies FROM (
+    SELECT 'sales' AS topic,
+           min(struct_pack(p := topic_partition, o := msg_offset)).p AS first_partition,
+           min(struct_pack(p := topic_partition, o := msg_offset)).o AS first_offset,
+           count(*) AS copies
+    FROM sales_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+    UNION ALL
+    SELECT 'warehouse' AS topic,
+           min(struct_pack(p := topic_partition, o := msg_offset)).p,
+           min(struct_pack(p := topic_partition, o := msg_offset)).o,
+           count(*)
+    FROM warehouse_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+)
+"""
