@@ -43,13 +43,13 @@ def is_one_object(line: Column, wrapped: Column) -> Column:
     )
 
 
-def object_of(wrapped: Column) -> Column:
-    """The line's object, as a variant."""
-    return F.variant_get(wrapped, "$[0]", "variant")
+# Fields are addressed inside the wrapper array directly (``$[0].name``), so
+# the object is never copied out of the wrapper.
+ROOT = "$[0]"
 
 
 def field(obj: Column, name: str) -> Column:
-    return F.variant_get(obj, f"$.{name}", "variant")
+    return F.variant_get(obj, f"{ROOT}.{name}", "variant")
 
 
 def type_name(obj: Column, name: str) -> Column:
@@ -88,12 +88,12 @@ def is_text(t: Column) -> Column:
 
 
 def text_value(obj: Column, name: str) -> Column:
-    return F.try_variant_get(obj, f"$.{name}", "string")
+    return F.try_variant_get(obj, f"{ROOT}.{name}", "string")
 
 
 def long_value(obj: Column, name: str) -> Column:
-    return F.try_variant_get(obj, f"$.{name}", "bigint")
+    return F.try_variant_get(obj, f"{ROOT}.{name}", "bigint")
 
 
 def double_value(obj: Column, name: str) -> Column:
-    return F.try_variant_get(obj, f"$.{name}", "double")
+    return F.try_variant_get(obj, f"{ROOT}.{name}", "double")

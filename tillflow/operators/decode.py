@@ -124,8 +124,10 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
         "line",
         "is_blank",
         (~F.col("is_blank") & J.is_one_object(F.col("line"), F.col("_w"))).alias("is_object"),
-        J.object_of(F.col("_w")).alias("_o"),
+        "_w",
     )
+    obj = F.when(F.col("is_object"), F.col("_w")).alias("_o")
+    objects = objects.select(*[c for c in objects.columns if c != "_w"], obj)
     obj = F.col("_o")
     typed = objects.select(
         *KEY,
@@ -133,8 +135,9 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
         "line",
         "is_blank",
         "is_object",
+        "_o",
         *[J.type_name(obj, f).alias(f"_t_{f}") for f in spec.fields],
-        *[J.text_value(obj, f).alias(f"_v_{f}") for f in spec.text],
+        J.text_value(obj, "event_time").alias("_v_event_time"),
         *[J.long_value(obj, f).alias(f"_v_{f}") for f in spec.ints],
         *[J.double_value(obj, f).alias(f"_v_{f}") for f in spec.money],
     )
@@ -176,15 +179,15 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
     def wire(f: str) -> Column:
         dtype = spec.schema[f].dataType
         if f in spec.text:
-            default = F.lit("")
+            value, default = J.text_value(F.col("_o"), f), F.lit("")
         elif f in spec.money:
-            default = F.lit(0.0)
+            value, default = v(f), F.lit(0.0)
         else:
-            default = F.lit(0)
-        return F.when(accepted, F.coalesce(v(f), default).cast(dtype)).alias(f)
+            value, default = v(f), F.lit(0)
+        return F.when(F.col("outcome") == "accepted", F.coalesce(value, default).cast(dtype)).alias(f)
 
     price_sent = ~J.is_absent(t("price")) if "price" in spec.money else F.lit(True)
-    decoded = with_reason.select(
+    decided = with_reason.select(
         *KEY,
         "sent_at",
         "line",
@@ -199,13 +202,18 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
         "event_time_ts",
         "event_time_form",
         F.when(accepted, price_sent).alias("price_sent"),
-        *[
-            F.when(J.is_number(t(f)), v(f)).alias(f"sent_{f}")
-            for f in spec.money
-        ],
+        *[F.when(J.is_number(t(f)), v(f)).alias(f"sent_{f}") for f in spec.money],
+        "_o",
+        *[v(f) for f in (*spec.ints, *spec.money)],
+    )
+    settled = _settled(decided)
+    # Wire values are read from the object after the outcome is settled, so a
+    # job's filter on the outcome runs first and fields it never reads are
+    # pruned from the plan.
+    return settled.select(
+        *[c for c in decided.columns if c != "_o" and not c.startswith("_v_")],
         *[wire(f) for f in spec.fields],
     )
-    return _settled(decoded)
 
 
 def _settled(df: DataFrame) -> DataFrame:

@@ -37,20 +37,27 @@ def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFr
     return df
 
 
-def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_message_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, spread: int | None = None
+) -> DataFrame:
     """Message files as a stream, oldest file first.
 
     ``path`` is a folder of Parquet message files, or one such file; a single
     file is watched through its folder with a file-name filter, which is how
-    a file source has to be pointed at it.
+    a file source has to be pointed at it. A landing folder of few large files
+    yields few tasks per micro-batch; ``spread`` deals each micro-batch's rows
+    round-robin over that many partitions so decoding uses every core (a Kafka
+    source already has one task per topic partition and needs no spreading).
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet") and not os.path.isdir(path):
         folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(path)
+    return stream.repartition(spread) if spread else stream
 
 
 def read_kafka_stream(
