@@ -43,3 +43,26 @@ def test_job_matches_reference_sql(spark, data_root, scale, name, job, sql):
     got = job(spark, folder)
     assert got.columns == expected.columns
     assert _rows(got.collect()) == _rows(expected.fetchall())
+
+
+from tillflow.plans import dashboard  # noqa: E402
+
+AS_OF = dt.datetime(2026, 11, 30, 23, 30, tzinfo=dt.timezone.utc)
+
+DASHBOARD_CASES = [
+    ("hourly_sales", lambda s, d: dashboard.hourly_sales(s, d, as_of=AS_OF), dashboard.HOURLY_SALES_SQL),
+    ("stock_flow", lambda s, d: dashboard.stock_flow(s, d, as_of=AS_OF), dashboard.STOCK_FLOW_SQL),
+    ("top_stock_movers", lambda s, d: dashboard.top_stock_movers(s, d, as_of=AS_OF), dashboard.TOP_STOCK_MOVERS_SQL),
+    ("recent_sales", dashboard.recent_sales, dashboard.RECENT_SALES_SQL),
+    ("hourly_sales_history", dashboard.hourly_sales_history, dashboard.HOURLY_SALES_HISTORY_SQL),
+    ("sales_totals", dashboard.sales_totals, dashboard.SALES_TOTALS_SQL),
+    ("daily_stock_flow", dashboard.daily_stock_flow, dashboard.DAILY_STOCK_FLOW_SQL),
+    ("table_counts", dashboard.table_counts, dashboard.TABLE_COUNTS_SQL),
+    ("month_partition_counts", feed.month_partition_counts, feed.MONTH_PARTITION_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name, job, sql", DASHBOARD_CASES, ids=[c[0] for c in DASHBOARD_CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_dashboard_job_matches_reference_sql(spark, data_root, scale, name, job, sql):
+    test_job_matches_reference_sql(spark, data_root, scale, name, job, sql)

@@ -139,3 +139,68 @@ def dashboard_replay(
 ) -> DataFrame:
     """Hourly sales as seen at every full hour from ``start`` to ``end`` (UTC)."""
     return R.dashboard_replay(stored_sales(spark, tables_dir), start, end)
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names) stating what the dashboard jobs return at as_of 2026-11-30 23:30:00 UTC.
+from tillflow.plans.feed import STORED_MOVEMENTS_SQL_CTE, STORED_SALES_SQL_CTE  # noqa: E402
+
+_AS_OF_SQL = "TIMESTAMPTZ '2026-11-30 23:30:00+00'"
+
+HOURLY_SALES_SQL = STORED_SALES_SQL_CTE + f"""
+SELECT date_trunc('hour', event_time) AS hour,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(total) AS DECIMAL(19,2)) AS revenue
+FROM accepted
+WHERE event_time >= {_AS_OF_SQL} - INTERVAL 1 DAY
+GROUP BY 1 ORDER BY 1
+"""
+
+STOCK_FLOW_SQL = STORED_MOVEMENTS_SQL_CTE + f"""
+SELECT product_id,
+       CAST(sum(CASE WHEN movement_type = 'supply' THEN quantity ELSE 0 END) AS BIGINT) AS incoming,
+       CAST(sum(CASE WHEN movement_type IN ('relocation', 'write_off') THEN quantity ELSE 0 END) AS BIGINT) AS outgoing
+FROM accepted
+WHERE event_time >= {_AS_OF_SQL} - INTERVAL 7 DAY
+GROUP BY product_id
+"""
+
+TOP_STOCK_MOVERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY incoming + outgoing DESC, product_id) AS INTEGER) AS rank,
+       product_id, incoming, outgoing
+FROM ({STOCK_FLOW_SQL})
+ORDER BY rank LIMIT 5
+"""
+
+RECENT_SALES_SQL = STORED_SALES_SQL_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC, event_id DESC) AS INTEGER) AS rank,
+       product_id, quantity, price, event_time
+FROM accepted
+ORDER BY rank LIMIT 10
+"""
+
+HOURLY_SALES_HISTORY_SQL = STORED_SALES_SQL_CTE + """
+SELECT date_trunc('hour', event_time) AS hour, count(*) AS sales,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(total) AS DECIMAL(19,2)) AS revenue
+FROM accepted GROUP BY 1
+"""
+
+SALES_TOTALS_SQL = STORED_SALES_SQL_CTE + """
+SELECT count(*) AS sales, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity,
+       CAST(coalesce(sum(total), 0) AS DECIMAL(19,2)) AS revenue
+FROM accepted
+"""
+
+DAILY_STOCK_FLOW_SQL = STORED_MOVEMENTS_SQL_CTE + """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, product_id,
+       CAST(sum(CASE WHEN movement_type = 'supply' THEN quantity ELSE 0 END) AS BIGINT) AS incoming,
+       CAST(sum(CASE WHEN movement_type IN ('relocation', 'write_off') THEN quantity ELSE 0 END) AS BIGINT) AS outgoing
+FROM accepted GROUP BY 1, 2
+"""
+
+TABLE_COUNTS_SQL = (
+    "SELECT * FROM (" + STORED_SALES_SQL_CTE + " SELECT 'sales' AS table_name, count(*) AS row_count FROM accepted)"
+    + " UNION ALL SELECT * FROM ("
+    + STORED_MOVEMENTS_SQL_CTE
+    + " SELECT 'stock_movements' AS table_name, count(*) AS row_count FROM accepted)"
+)

@@ -209,3 +209,110 @@ SELECT topic, first_partition, first_offset, copies FROM (
     FROM warehouse_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
 )
 """
+
+
+def _decoded_lines_sql(table: str, text: tuple[str, ...], ints: dict[str, tuple[int, int]], money: tuple[str, ...]) -> str:
+    """DuckDB SQL of the accepted lines of one topic, with parsed time and wire values."""
+    kind = {f: f"json_type(line, '$.{f}')" for f in (*text, *ints, *money)}
+    absent = lambda f: f"({kind[f]} IS NULL OR {kind[f]} = 'NULL')"
+    wrong = [f"NOT coalesce({absent(f)} OR {kind[f]} = 'VARCHAR', false)" for f in text]
+    wrong += [f"NOT coalesce({absent(f)} OR {kind[f]} IN ('BIGINT', 'UBIGINT'), false)" for f in ints]
+    wrong += [f"NOT coalesce({absent(f)} OR {kind[f]} IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)" for f in money]
+    ranges = [
+        f"coalesce({kind[f]} IN ('BIGINT', 'UBIGINT') AND NOT (CAST(json_extract(line, '$.{f}') AS HUGEINT) BETWEEN {lo} AND {hi}), false)"
+        for f, (lo, hi) in ints.items()
+    ]
+    overflow = [
+        f"coalesce({kind[f]} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND abs(trunc(CAST(json_extract(line, '$.{f}') AS DOUBLE) * 100)) > 999999999, false)"
+        for f in money
+    ]
+    values = [f"coalesce(json_extract_string(line, '$.{f}'), '') AS {f}" for f in text if f != "event_time"]
+    values += [f"coalesce(CAST(json_extract(line, '$.{f}') AS BIGINT), 0) AS {f}" for f in ints]
+    values += [
+        f"CAST(coalesce(trunc(CAST(json_extract(line, '$.{f}') AS DOUBLE) * 100), 0) / 100 AS DECIMAL(9,2)) AS {f}"
+        for f in money
+    ]
+    return f"""
+split AS (
+    SELECT topic_partition, msg_offset, sent_at,
+           unnest(string_split(value, chr(10))) AS line,
+           generate_subscripts(string_split(value, chr(10)), 1) AS line_no
+    FROM {table} WHERE value IS NOT NULL
+),
+objects AS (
+    SELECT *, CASE WHEN json_type(line, '$.event_time') = 'VARCHAR'
+                   THEN regexp_replace(json_extract_string(line, '$.event_time'), '^\\s+|\\s+$', '', 'g') END AS t
+    FROM split
+    WHERE NOT regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*') AND json_valid(line) AND json_type(line) = 'OBJECT'
+),
+spelled AS (
+    SELECT *,
+        CASE
+            WHEN regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?')
+                THEN substr(t, 1, 10) || ' ' || substr(t, 12, 8)
+            WHEN regexp_full_match(t, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              OR regexp_full_match(t, '\\d{{2}}\\.\\d{{2}}\\.\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                THEN substr(t, 7, 4) || '-' || substr(t, 4, 2) || '-' || substr(t, 1, 2) || ' ' || substr(t, 12, 8)
+            WHEN regexp_full_match(t, '\\d{{14}}')
+                THEN substr(t, 1, 4) || '-' || substr(t, 5, 2) || '-' || substr(t, 7, 2) || ' '
+                     || substr(t, 9, 2) || ':' || substr(t, 11, 2) || ':' || substr(t, 13, 2)
+        END AS canon,
+        CASE WHEN regexp_full_match(t, '\\d{{4}}-.*[+-]\\d{{2}}:\\d{{2}}') THEN
+            (CASE WHEN substr(t, length(t) - 5, 1) = '-' THEN -1 ELSE 1 END)
+            * (CAST(substr(t, length(t) - 4, 2) AS INTEGER) * 3600 + CAST(substr(t, length(t) - 1, 2) AS INTEGER) * 60)
+        ELSE 0 END AS zone_seconds
+    FROM objects
+),
+timed AS (
+    SELECT *,
+        CASE
+            WHEN regexp_full_match(t, '\\d{{9,10}}') THEN CAST(t AS BIGINT)
+            WHEN canon IS NOT NULL AND substr(canon, 1, 4) >= '0001'
+                 AND (zone_seconds = 0 OR (CAST(substr(t, length(t) - 4, 2) AS INTEGER) <= 23
+                                         AND CAST(substr(t, length(t) - 1, 2) AS INTEGER) <= 59))
+                THEN CAST(epoch(try_strptime(canon, '%Y-%m-%d %H:%M:%S')) AS BIGINT) - zone_seconds
+        END AS event_secs
+    FROM spelled
+),
+accepted AS (
+    SELECT topic_partition, msg_offset, line_no, sent_at, line,
+           to_timestamp(event_secs) AS event_time,
+           {", ".join(values)}
+    FROM timed
+    WHERE NOT ({" OR ".join(wrong)})
+      AND NOT ({" OR ".join(ranges)})
+      {"AND NOT (" + " OR ".join(overflow) + ")" if overflow else ""}
+      AND event_secs IS NOT NULL
+)"""
+
+
+from tillflow.operators.decode import MOVEMENT_SPEC, SALE_SPEC  # noqa: E402
+
+# Reference SQL (DuckDB dialect): common table expressions ending in
+# ``accepted``, the stored rows of each topic (without processing_time).
+STORED_SALES_SQL_CTE = "WITH " + _decoded_lines_sql(
+    "sales_messages", SALE_SPEC.text, SALE_SPEC.ints, SALE_SPEC.money
+).lstrip()
+STORED_MOVEMENTS_SQL_CTE = "WITH " + _decoded_lines_sql(
+    "warehouse_messages", MOVEMENT_SPEC.text, MOVEMENT_SPEC.ints, MOVEMENT_SPEC.money
+).lstrip()
+
+# Reference SQL (DuckDB dialect): stored rows per table and event month.
+MONTH_PARTITION_COUNTS_SQL = (
+    "SELECT * FROM ("
+    + STORED_SALES_SQL_CTE
+    + """
+SELECT 'sales' AS table_name,
+       CAST(year(timezone('UTC', event_time)) * 100 + month(timezone('UTC', event_time)) AS INTEGER) AS event_month,
+       count(*) AS row_count
+FROM accepted GROUP BY 2)
+UNION ALL
+SELECT * FROM ("""
+    + STORED_MOVEMENTS_SQL_CTE
+    + """
+SELECT 'stock_movements' AS table_name,
+       CAST(year(timezone('UTC', event_time)) * 100 + month(timezone('UTC', event_time)) AS INTEGER) AS event_month,
+       count(*) AS row_count
+FROM accepted GROUP BY 2)
+"""
+)
