@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import decode as D
 from tillflow.operators.normalize import normalize_sales, normalize_stock_movements
 from tillflow.plans import feed
-from tests import reference_decode as ref
+from tests import plain_decoder as ref
 from tests.helpers import DROP, messages, movement, naive_utc, sale
 
 
@@ -123,17 +123,17 @@ def test_normalize_maps_to_stored_schema(spark):
     assert moves.first().quantity == 10
 
 
-def _reference_rows(path, sales):
+def _plain_rows(path, sales):
     rows = duckdb.sql(f"select topic_partition, msg_offset, sent_at, value from '{path}'").fetchall()
     return ref.decode_messages(rows, sales)
 
 
 @pytest.mark.parametrize("table, sales", [("sales_messages", True), ("warehouse_messages", False)])
-def test_decode_matches_reference_decoder(spark, sf0001, table, sales):
+def test_decode_matches_plain_decoder(spark, sf0001, table, sales):
     path = f"{sf0001}/{table}.parquet"
     fn = feed.decode_sales if sales else feed.decode_stock_movements
     got = {(r.topic_partition, r.msg_offset, r.line_no): r for r in fn(spark, sf0001).collect()}
-    expected = _reference_rows(path, sales)
+    expected = _plain_rows(path, sales)
     assert len(got) == len(expected)
     reasons = collections.Counter()
     for tp, off, ln, reason, row, _line, _sent in expected:
@@ -146,10 +146,10 @@ def test_decode_matches_reference_decoder(spark, sf0001, table, sales):
                     assert getattr(g, field) == value, (tp, off, ln, field)
 
 
-def test_parsed_times_match_reference_decoder(spark, sf0001):
+def test_parsed_times_match_plain_decoder(spark, sf0001):
     expected = {}
     for topic, table, sales in (("sales", "sales_messages", True), ("warehouse", "warehouse_messages", False)):
-        for tp, off, ln, reason, row, _line, _sent in _reference_rows(f"{sf0001}/{table}.parquet", sales):
+        for tp, off, ln, reason, row, _line, _sent in _plain_rows(f"{sf0001}/{table}.parquet", sales):
             if row:
                 expected[(topic, tp, off, ln)] = row["_ts"]
     got = {

@@ -34,7 +34,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("name, job, sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_job_matches_reference_sql(spark, data_root, scale, name, job, sql):
+def test_job_matches_expected_sql(spark, data_root, scale, name, job, sql):
     folder = f"{data_root}/{scale}"
     con = duckdb.connect()
     for t in TABLES:
@@ -64,5 +64,5 @@ DASHBOARD_CASES = [
 
 @pytest.mark.parametrize("name, job, sql", DASHBOARD_CASES, ids=[c[0] for c in DASHBOARD_CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_dashboard_job_matches_reference_sql(spark, data_root, scale, name, job, sql):
-    test_job_matches_reference_sql(spark, data_root, scale, name, job, sql)
+def test_dashboard_job_matches_expected_sql(spark, data_root, scale, name, job, sql):
+    test_job_matches_expected_sql(spark, data_root, scale, name, job, sql)

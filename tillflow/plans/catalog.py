@@ -28,7 +28,7 @@ def price_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.price_mismatches(sale_lines(spark, tables_dir), products(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect): the latest catalogue entry of every product.
+# Expected-result SQL (DuckDB dialect): the latest catalogue entry of every product.
 CURRENT_CATALOG_SQL = """
 SELECT product_id, name, category, price, base_cost, drawn_at
 FROM (

@@ -47,7 +47,7 @@ def offset_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.offset_rewinds(read_commits(spark, table_path(tables_dir, "offset_commits")))
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Expected-result SQL (DuckDB dialect, input tables registered as views under their
 # names) stating what the consumer-group jobs return.
 _COMMITS_CTE = """
 WITH c AS (

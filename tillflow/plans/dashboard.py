@@ -141,7 +141,7 @@ def dashboard_replay(
     return R.dashboard_replay(stored_sales(spark, tables_dir), start, end)
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views under their
+# Expected-result SQL (DuckDB dialect, input tables registered as views under their
 # names) stating what the dashboard jobs return at as_of 2026-11-30 23:30:00 UTC.
 from tillflow.plans.feed import STORED_MOVEMENTS_SQL_CTE, STORED_SALES_SQL_CTE  # noqa: E402
 

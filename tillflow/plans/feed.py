@@ -193,7 +193,7 @@ def dedupe_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.first_copy_per_event(rows, ("sent_at", *D.KEY))
 
 
-# Reference SQL (DuckDB dialect): byte-identical payloads sent more than once.
+# Expected-result SQL (DuckDB dialect): byte-identical payloads sent more than once.
 DUPLICATE_MESSAGES_SQL = """
 SELECT topic, first_partition, first_offset, copies FROM (
     SELECT 'sales' AS topic,
@@ -288,7 +288,7 @@ accepted AS (
 
 from tillflow.operators.decode import MOVEMENT_SPEC, SALE_SPEC  # noqa: E402
 
-# Reference SQL (DuckDB dialect): common table expressions ending in
+# Expected-result SQL (DuckDB dialect): common table expressions ending in
 # ``accepted``, the stored rows of each topic (without processing_time).
 STORED_SALES_SQL_CTE = "WITH " + _decoded_lines_sql(
     "sales_messages", SALE_SPEC.text, SALE_SPEC.ints, SALE_SPEC.money
@@ -297,7 +297,7 @@ STORED_MOVEMENTS_SQL_CTE = "WITH " + _decoded_lines_sql(
     "warehouse_messages", MOVEMENT_SPEC.text, MOVEMENT_SPEC.ints, MOVEMENT_SPEC.money
 ).lstrip()
 
-# Reference SQL (DuckDB dialect): stored rows per table and event month.
+# Expected-result SQL (DuckDB dialect): stored rows per table and event month.
 MONTH_PARTITION_COUNTS_SQL = (
     "SELECT * FROM ("
     + STORED_SALES_SQL_CTE
