@@ -59,6 +59,18 @@ DASHBOARD_CASES = [
     ("daily_stock_flow", dashboard.daily_stock_flow, dashboard.DAILY_STOCK_FLOW_SQL),
     ("table_counts", dashboard.table_counts, dashboard.TABLE_COUNTS_SQL),
     ("month_partition_counts", feed.month_partition_counts, feed.MONTH_PARTITION_COUNTS_SQL),
+    ("decode_sales", feed.decode_sales, feed.DECODE_SALES_SQL),
+    ("decode_stock_movements", feed.decode_stock_movements, feed.DECODE_STOCK_MOVEMENTS_SQL),
+    ("split_sales_rejects", feed.split_sales_rejects, feed.SPLIT_SALES_REJECTS_SQL),
+    ("split_movement_rejects", feed.split_movement_rejects, feed.SPLIT_MOVEMENT_REJECTS_SQL),
+    ("reject_summary", feed.reject_summary, feed.REJECT_SUMMARY_SQL),
+    ("classify_movement", feed.classify_movement, feed.CLASSIFY_MOVEMENT_SQL),
+    ("late_events", feed.late_events, feed.LATE_EVENTS_SQL),
+    (
+        "warehouse_stock_flow",
+        lambda s, d: dashboard.warehouse_stock_flow(s, d, as_of=AS_OF),
+        dashboard.WAREHOUSE_STOCK_FLOW_SQL,
+    ),
 ]
 
 

@@ -204,3 +204,12 @@ TABLE_COUNTS_SQL = (
     + STORED_MOVEMENTS_SQL_CTE
     + " SELECT 'stock_movements' AS table_name, count(*) AS row_count FROM accepted)"
 )
+
+WAREHOUSE_STOCK_FLOW_SQL = STORED_MOVEMENTS_SQL_CTE + f"""
+SELECT lower(nfc_normalize(regexp_replace(warehouse, '^\\s+|\\s+$', '', 'g'))) AS warehouse, product_id,
+       CAST(sum(CASE WHEN movement_type = 'supply' THEN quantity ELSE 0 END) AS BIGINT) AS incoming,
+       CAST(sum(CASE WHEN movement_type IN ('relocation', 'write_off') THEN quantity ELSE 0 END) AS BIGINT) AS outgoing
+FROM accepted
+WHERE event_time >= {_AS_OF_SQL} - INTERVAL 7 DAY
+GROUP BY 1, 2
+"""

@@ -213,26 +213,26 @@ SELECT topic, first_partition, first_offset, copies FROM (
 
 def _decoded_lines_sql(table: str, text: tuple[str, ...], ints: dict[str, tuple[int, int]], money: tuple[str, ...]) -> str:
     """DuckDB SQL of the accepted lines of one topic, with parsed time and wire values."""
-    kind = {f: f"json_type(line, '$.{f}')" for f in (*text, *ints, *money)}
+    kind = {f: f"json_type(j, '$.{f}')" for f in (*text, *ints, *money)}
     absent = lambda f: f"({kind[f]} IS NULL OR {kind[f]} = 'NULL')"
     wrong = [f"NOT coalesce({absent(f)} OR {kind[f]} = 'VARCHAR', false)" for f in text]
     wrong += [f"NOT coalesce({absent(f)} OR {kind[f]} IN ('BIGINT', 'UBIGINT'), false)" for f in ints]
     wrong += [f"NOT coalesce({absent(f)} OR {kind[f]} IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false)" for f in money]
     ranges = [
-        f"coalesce({kind[f]} IN ('BIGINT', 'UBIGINT') AND NOT (CAST(json_extract(line, '$.{f}') AS HUGEINT) BETWEEN {lo} AND {hi}), false)"
+        f"coalesce({kind[f]} IN ('BIGINT', 'UBIGINT') AND NOT (CAST(json_extract(j, '$.{f}') AS HUGEINT) BETWEEN {lo} AND {hi}), false)"
         for f, (lo, hi) in ints.items()
     ]
     overflow = [
-        f"coalesce({kind[f]} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND abs(trunc(CAST(json_extract(line, '$.{f}') AS DOUBLE) * 100)) > 999999999, false)"
+        f"coalesce({kind[f]} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND abs(trunc(CAST(json_extract(j, '$.{f}') AS DOUBLE) * 100)) > 999999999, false)"
         for f in money
     ]
-    values = [f"coalesce(json_extract_string(line, '$.{f}'), '') AS {f}" for f in text if f != "event_time"]
-    values += [f"coalesce(CAST(json_extract(line, '$.{f}') AS BIGINT), 0) AS {f}" for f in ints]
+    values = [f"coalesce(json_extract_string(j, '$.{f}'), '') AS {f}" for f in text if f != "event_time"]
+    values += [f"coalesce(CAST(json_extract(j, '$.{f}') AS BIGINT), 0) AS {f}" for f in ints]
     values += [
-        f"CAST(coalesce(trunc(CAST(json_extract(line, '$.{f}') AS DOUBLE) * 100), 0) / 100 AS DECIMAL(9,2)) AS {f}"
+        f"CAST(coalesce(trunc(CAST(json_extract(j, '$.{f}') AS DOUBLE) * 100), 0) / 100 AS DECIMAL(9,2)) AS {f}"
         for f in money
     ]
-    return f"""
+    body = """
 split AS (
     SELECT topic_partition, msg_offset, sent_at,
            unnest(string_split(value, chr(10))) AS line,
@@ -240,10 +240,15 @@ split AS (
     FROM {table} WHERE value IS NOT NULL
 ),
 objects AS (
-    SELECT *, CASE WHEN json_type(line, '$.event_time') = 'VARCHAR'
-                   THEN regexp_replace(json_extract_string(line, '$.event_time'), '^\\s+|\\s+$', '', 'g') END AS t
+    SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS j
     FROM split
-    WHERE NOT regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*') AND json_valid(line) AND json_type(line) = 'OBJECT'
+    WHERE NOT regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*')
+),
+texts AS (
+    SELECT *, j IS NOT NULL AS is_object,
+           CASE WHEN json_type(j, '$.event_time') = 'VARCHAR'
+                THEN regexp_replace(json_extract_string(j, '$.event_time'), '^\\s+|\\s+$', '', 'g') END AS t
+    FROM objects
 ),
 spelled AS (
     SELECT *,
@@ -261,7 +266,7 @@ spelled AS (
             (CASE WHEN substr(t, length(t) - 5, 1) = '-' THEN -1 ELSE 1 END)
             * (CAST(substr(t, length(t) - 4, 2) AS INTEGER) * 3600 + CAST(substr(t, length(t) - 1, 2) AS INTEGER) * 60)
         ELSE 0 END AS zone_seconds
-    FROM objects
+    FROM texts
 ),
 timed AS (
     SELECT *,
@@ -274,16 +279,31 @@ timed AS (
         END AS event_secs
     FROM spelled
 ),
+lines AS (
+    SELECT *,
+        CASE
+            WHEN NOT is_object THEN 'malformed'
+            WHEN {wrong} THEN 'wrong_type'
+            WHEN {ranges} THEN 'out_of_range'
+            {overflow_case}
+            WHEN event_secs IS NULL THEN 'bad_time'
+        END AS reject_reason
+    FROM timed
+),
 accepted AS (
     SELECT topic_partition, msg_offset, line_no, sent_at, line,
            to_timestamp(event_secs) AS event_time,
-           {", ".join(values)}
-    FROM timed
-    WHERE NOT ({" OR ".join(wrong)})
-      AND NOT ({" OR ".join(ranges)})
-      {"AND NOT (" + " OR ".join(overflow) + ")" if overflow else ""}
-      AND event_secs IS NOT NULL
+           {values}
+    FROM lines
+    WHERE reject_reason IS NULL
 )"""
+    return body.format(
+        table=table,
+        wrong=" OR ".join(wrong),
+        ranges=" OR ".join(ranges),
+        overflow_case=f"WHEN {' OR '.join(overflow)} THEN 'overflow'" if overflow else "",
+        values=", ".join(values),
+    )
 
 
 from tillflow.operators.decode import MOVEMENT_SPEC, SALE_SPEC  # noqa: E402
@@ -316,3 +336,83 @@ SELECT 'stock_movements' AS table_name,
 FROM accepted GROUP BY 2)
 """
 )
+
+
+def _wire_select_sql(spec) -> str:
+    cols = []
+    for f in spec.fields:
+        if f in spec.text:
+            v = f"coalesce(json_extract_string(j, '$.{f}'), '')"
+        elif f in spec.money:
+            v = f"coalesce(CAST(json_extract(j, '$.{f}') AS DOUBLE), 0.0)"
+        else:
+            t = "INTEGER" if spec.schema[f].dataType.simpleString() == "int" else "BIGINT"
+            v = f"coalesce(CAST(json_extract(j, '$.{f}') AS {t}), 0)"
+        cols.append(f"CASE WHEN reject_reason IS NULL THEN {v} END AS {f}")
+    return ", ".join(cols)
+
+
+def _blank_and_null_sql(table: str, topic: str) -> str:
+    return f"""
+    SELECT '{topic}' AS topic, 'blank' AS outcome, count(*) AS lines
+    FROM (SELECT unnest(string_split(value, chr(10))) AS line FROM {table} WHERE value IS NOT NULL)
+    WHERE regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*') HAVING count(*) > 0
+    UNION ALL
+    SELECT '{topic}', 'null_value', count(*) FROM {table} WHERE value IS NULL HAVING count(*) > 0"""
+
+
+DECODE_SALES_SQL = STORED_SALES_SQL_CTE + f"""
+SELECT topic_partition, msg_offset, CAST(line_no AS INTEGER) AS line_no, reject_reason, {_wire_select_sql(SALE_SPEC)}
+FROM lines
+"""
+
+DECODE_STOCK_MOVEMENTS_SQL = STORED_MOVEMENTS_SQL_CTE + f"""
+SELECT topic_partition, msg_offset, CAST(line_no AS INTEGER) AS line_no, reject_reason, {_wire_select_sql(MOVEMENT_SPEC)}
+FROM lines
+"""
+
+SPLIT_SALES_REJECTS_SQL = STORED_SALES_SQL_CTE + """
+SELECT topic_partition, msg_offset, CAST(line_no AS INTEGER) AS line_no, sent_at, line, reject_reason
+FROM lines WHERE reject_reason IS NOT NULL
+"""
+
+SPLIT_MOVEMENT_REJECTS_SQL = STORED_MOVEMENTS_SQL_CTE + """
+SELECT topic_partition, msg_offset, CAST(line_no AS INTEGER) AS line_no, sent_at, line, reject_reason
+FROM lines WHERE reject_reason IS NOT NULL
+"""
+
+REJECT_SUMMARY_SQL = (
+    "SELECT * FROM ("
+    + STORED_SALES_SQL_CTE
+    + " SELECT 'sales' AS topic, coalesce(reject_reason, 'accepted') AS outcome, count(*) AS lines FROM lines GROUP BY 2)"
+    + " UNION ALL SELECT * FROM ("
+    + STORED_MOVEMENTS_SQL_CTE
+    + " SELECT 'warehouse' AS topic, coalesce(reject_reason, 'accepted') AS outcome, count(*) AS lines FROM lines GROUP BY 2)"
+    + " UNION ALL"
+    + _blank_and_null_sql("sales_messages", "sales")
+    + " UNION ALL"
+    + _blank_and_null_sql("warehouse_messages", "warehouse")
+)
+
+CLASSIFY_MOVEMENT_SQL = STORED_MOVEMENTS_SQL_CTE + """
+SELECT topic_partition, msg_offset, CAST(line_no AS INTEGER) AS line_no, movement_type, CAST(quantity AS INTEGER) AS quantity,
+       CASE WHEN movement_type = 'supply' THEN 'incoming'
+            WHEN movement_type IN ('relocation', 'write_off') THEN 'outgoing'
+            ELSE 'none' END AS direction
+FROM accepted
+"""
+
+_LATE_SELECT = """
+SELECT '{topic}' AS topic,
+       CAST(year(timezone('UTC', event_time)) * 100 + month(timezone('UTC', event_time)) AS INTEGER) AS event_month,
+       CAST(year(timezone('UTC', sent_at)) * 100 + month(timezone('UTC', sent_at)) AS INTEGER) AS arrival_month,
+       count(*) AS late_rows,
+       CAST(max(floor((epoch_us(sent_at) - epoch_us(event_time)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM accepted
+WHERE epoch_us(sent_at) - epoch_us(event_time) > CAST(3600000000 AS BIGINT)
+GROUP BY 2, 3"""
+
+LATE_EVENTS_SQL = (
+    "SELECT * FROM (" + STORED_SALES_SQL_CTE + _LATE_SELECT.format(topic="sales") + ")"
+    + " UNION ALL SELECT * FROM (" + STORED_MOVEMENTS_SQL_CTE + _LATE_SELECT.format(topic="warehouse") + ")"
+)
