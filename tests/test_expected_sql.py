@@ -66,6 +66,17 @@ DASHBOARD_CASES = [
     ("reject_summary", feed.reject_summary, feed.REJECT_SUMMARY_SQL),
     ("classify_movement", feed.classify_movement, feed.CLASSIFY_MOVEMENT_SQL),
     ("late_events", feed.late_events, feed.LATE_EVENTS_SQL),
+    ("parse_event_time", feed.parse_event_time, feed.PARSE_EVENT_TIME_SQL),
+    ("event_time_spellings", feed.event_time_spellings, feed.EVENT_TIME_SPELLINGS_SQL),
+    ("to_money", feed.to_money, feed.TO_MONEY_SQL),
+    ("dedupe_sales", feed.dedupe_sales, feed.DEDUPE_SALES_SQL),
+    (
+        "stamp_processing_time",
+        lambda s, d: feed.stamp_processing_time(s, d, clock=dt.datetime(2026, 12, 1, 0, 0, 0, 750000, tzinfo=dt.timezone.utc)),
+        feed.STAMP_PROCESSING_TIME_SQL,
+    ),
+    ("enrich_with_product", catalog.enrich_with_product, catalog.ENRICH_WITH_PRODUCT_SQL),
+    ("price_mismatches", catalog.price_mismatches, catalog.PRICE_MISMATCHES_SQL),
     (
         "warehouse_stock_flow",
         lambda s, d: dashboard.warehouse_stock_flow(s, d, as_of=AS_OF),

@@ -37,3 +37,31 @@ FROM (
     FROM products)
 WHERE rn = 1
 """
+
+from tillflow.plans.feed import STORED_SALES_SQL_CTE  # noqa: E402
+
+# Expected-result SQL (DuckDB dialect): each accepted sale with the catalogue
+# entry in effect when it was sent, and the sales that differ from it.
+_IN_EFFECT_CTE = STORED_SALES_SQL_CTE + """,
+in_effect AS (
+    SELECT a.topic_partition, a.msg_offset, CAST(a.line_no AS INTEGER) AS line_no, a.event_id, a.product_id,
+           a.product_name AS sent_name, a.category AS sent_category, a.price AS sent_price,
+           p.drawn_at, p.name, p.category, p.price, p.base_cost,
+           row_number() OVER (PARTITION BY a.topic_partition, a.msg_offset, a.line_no ORDER BY p.drawn_at DESC) AS rn
+    FROM accepted a JOIN products p ON p.product_id = a.product_id AND p.drawn_at <= a.sent_at
+)"""
+
+ENRICH_WITH_PRODUCT_SQL = _IN_EFFECT_CTE + """
+SELECT topic_partition, msg_offset, line_no, event_id, product_id, drawn_at, name, category, price, base_cost
+FROM in_effect WHERE rn = 1
+"""
+
+PRICE_MISMATCHES_SQL = _IN_EFFECT_CTE + """
+SELECT topic_partition, msg_offset, line_no, event_id, product_id,
+       sent_name <> name AS name_differs,
+       sent_category <> category AS category_differs,
+       sent_price <> CAST(trunc(price * 100) / 100 AS DECIMAL(9,2)) AS price_differs
+FROM in_effect
+WHERE rn = 1 AND (sent_name <> name OR sent_category <> category
+                  OR sent_price <> CAST(trunc(price * 100) / 100 AS DECIMAL(9,2)))
+"""

@@ -416,3 +416,65 @@ LATE_EVENTS_SQL = (
     "SELECT * FROM (" + STORED_SALES_SQL_CTE + _LATE_SELECT.format(topic="sales") + ")"
     + " UNION ALL SELECT * FROM (" + STORED_MOVEMENTS_SQL_CTE + _LATE_SELECT.format(topic="warehouse") + ")"
 )
+
+_OBJECT_TIMES_SELECT = """
+SELECT '{topic}' AS topic, topic_partition, msg_offset, CAST(line_no AS INTEGER) AS line_no,
+       CASE WHEN json_type(j, '$.event_time') = 'VARCHAR' THEN json_extract_string(j, '$.event_time') END AS event_time_text,
+       to_timestamp(event_secs) AS event_time
+FROM lines WHERE is_object"""
+
+PARSE_EVENT_TIME_SQL = (
+    "SELECT * FROM (" + STORED_SALES_SQL_CTE + _OBJECT_TIMES_SELECT.format(topic="sales") + ")"
+    + " UNION ALL SELECT * FROM (" + STORED_MOVEMENTS_SQL_CTE + _OBJECT_TIMES_SELECT.format(topic="warehouse") + ")"
+)
+
+_SPELLING_SELECT = r"""
+SELECT '{topic}' AS topic,
+       CASE WHEN event_secs IS NULL THEN 'unparsed'
+            WHEN regexp_full_match(t, '\d{{9,10}}') THEN 'epoch'
+            WHEN regexp_full_match(t, '\d{{14}}') THEN 'compact'
+            WHEN substr(t, 3, 1) = '/' THEN 'day_first_slash'
+            WHEN substr(t, 3, 1) = '.' THEN 'day_first_dot'
+            WHEN regexp_full_match(t, '.*(Z|[+-]\d{{2}}:\d{{2}})') THEN 'zoned'
+            WHEN length(t) > 19 THEN 'fraction'
+            WHEN substr(t, 11, 1) = 'T' THEN 'iso_t'
+            ELSE 'plain' END AS spelling,
+       count(*) AS lines
+FROM lines WHERE is_object GROUP BY 2"""
+
+EVENT_TIME_SPELLINGS_SQL = (
+    "SELECT * FROM (" + STORED_SALES_SQL_CTE + _SPELLING_SELECT.format(topic="sales") + ")"
+    + " UNION ALL SELECT * FROM (" + STORED_MOVEMENTS_SQL_CTE + _SPELLING_SELECT.format(topic="warehouse") + ")"
+)
+
+
+def _money_sql(f: str) -> str:
+    x = f"CAST(json_extract(j, '$.{f}') AS DOUBLE)"
+    return (
+        f"CASE WHEN json_type(j, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND abs(trunc({x} * 100)) <= 999999999 "
+        f"THEN CAST(trunc({x} * 100) / 100 AS DECIMAL(9,2)) END AS {f}"
+    )
+
+
+TO_MONEY_SQL = STORED_SALES_SQL_CTE + f"""
+SELECT topic_partition, msg_offset, CAST(line_no AS INTEGER) AS line_no,
+       {_money_sql("price")}, {_money_sql("discount")}, {_money_sql("total")}
+FROM lines WHERE is_object
+"""
+
+DEDUPE_SALES_SQL = STORED_SALES_SQL_CTE + """
+SELECT event_id, event_type, event_time, product_id, product_name, category, quantity, price, discount, total,
+       store_id, cashier_id, customer_id,
+       CAST(year(timezone('UTC', event_time)) * 100 + month(timezone('UTC', event_time)) AS INTEGER) AS event_month
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY sent_at, topic_partition, msg_offset, line_no) AS rn
+    FROM accepted WHERE event_id <> '')
+WHERE rn = 1
+"""
+
+STAMP_PROCESSING_TIME_SQL = (
+    "SELECT * FROM (" + STORED_SALES_SQL_CTE
+    + " SELECT 'sales' AS table_name, event_id, event_time, TIMESTAMPTZ '2026-12-01 00:00:00+00' AS processing_time FROM accepted)"
+    + " UNION ALL SELECT * FROM (" + STORED_MOVEMENTS_SQL_CTE
+    + " SELECT 'stock_movements' AS table_name, event_id, event_time, TIMESTAMPTZ '2026-12-01 00:00:00+00' AS processing_time FROM accepted)"
+)
