@@ -38,8 +38,12 @@ _POSITIONS = {
 }
 
 
+# White space removed around the text: space, tab, LF, VT, FF and CR.
+_WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(_WHITE_SPACE))
 
 
 def spelling_form(stripped: Column) -> Column:
