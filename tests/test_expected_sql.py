@@ -67,6 +67,13 @@ DASHBOARD_CASES = [
     ("classify_movement", feed.classify_movement, feed.CLASSIFY_MOVEMENT_SQL),
     ("late_events", feed.late_events, feed.LATE_EVENTS_SQL),
     ("parse_event_time", feed.parse_event_time, feed.PARSE_EVENT_TIME_SQL),
+    ("recent_sales_feed", dashboard.recent_sales_feed, dashboard.RECENT_SALES_FEED_SQL),
+    (
+        "empty_if_missing",
+        lambda s, d: dashboard.empty_if_missing(s, d, as_of=AS_OF),
+        dashboard.EMPTY_IF_MISSING_SQL,
+    ),
+    ("repeated_event_ids", feed.repeated_event_ids, feed.REPEATED_EVENT_IDS_SQL),
     ("event_time_spellings", feed.event_time_spellings, feed.EVENT_TIME_SPELLINGS_SQL),
     ("to_money", feed.to_money, feed.TO_MONEY_SQL),
     ("dedupe_sales", feed.dedupe_sales, feed.DEDUPE_SALES_SQL),

@@ -213,3 +213,17 @@ FROM accepted
 WHERE event_time >= {_AS_OF_SQL} - INTERVAL 7 DAY
 GROUP BY 1, 2
 """
+
+RECENT_SALES_FEED_SQL = STORED_SALES_SQL_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC, event_id DESC) AS INTEGER) AS rank,
+       product_id, quantity, CAST(price AS DOUBLE) AS price,
+       strftime(timezone('UTC', event_time), '%Y-%m-%d %H:%M:%S') AS event_time
+FROM accepted
+ORDER BY rank LIMIT 10
+"""
+
+EMPTY_IF_MISSING_SQL = (
+    "SELECT 'sales' AS result, count(*) AS row_count FROM (" + HOURLY_SALES_SQL + ")"
+    + " UNION ALL SELECT 'stock' AS result, count(*) AS row_count FROM (" + TOP_STOCK_MOVERS_SQL + ")"
+    + " UNION ALL SELECT 'recent_sales' AS result, count(*) AS row_count FROM (" + RECENT_SALES_SQL + ")"
+)

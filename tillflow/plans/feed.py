@@ -478,3 +478,27 @@ STAMP_PROCESSING_TIME_SQL = (
     + " UNION ALL SELECT * FROM (" + STORED_MOVEMENTS_SQL_CTE
     + " SELECT 'stock_movements' AS table_name, event_id, event_time, TIMESTAMPTZ '2026-12-01 00:00:00+00' AS processing_time FROM accepted)"
 )
+
+_REPEATED_SELECT = """
+SELECT '{topic}' AS topic, event_id, count(*) AS lines,
+       count(DISTINCT ROW({columns})) AS versions
+FROM accepted WHERE event_id <> ''
+GROUP BY event_id HAVING count(*) >= 2"""
+
+REPEATED_EVENT_IDS_SQL = (
+    "SELECT * FROM ("
+    + STORED_SALES_SQL_CTE
+    + _REPEATED_SELECT.format(
+        topic="sales",
+        columns="event_type, event_time, product_id, product_name, category, quantity, price, discount, total, "
+        "store_id, cashier_id, customer_id",
+    )
+    + ") UNION ALL SELECT * FROM ("
+    + STORED_MOVEMENTS_SQL_CTE
+    + _REPEATED_SELECT.format(
+        topic="warehouse",
+        columns="event_type, event_time, product_id, product_name, category, warehouse, quantity, movement_type, "
+        "source, responsible",
+    )
+    + ")"
+)
