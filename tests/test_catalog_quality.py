@@ -82,3 +82,10 @@ def test_late_events_boundary(spark):
     rows = lines.selectExpr("'sales' as topic", "sent_at", "event_time_ts as event_time")
     got = sorted(tuple(r) for r in Q.late_events(rows).collect())
     assert got == [("sales", 202312, 202401, 1, 5313600), ("sales", 202401, 202401, 2, 3601)]
+
+
+def test_mismatch_rates_add_up(spark, sf0001):
+    rates = catalog.catalog_mismatch_rates(spark, sf0001).collect()
+    assert sum(r.sales for r in rates) == catalog.enrich_with_product(spark, sf0001).count()
+    assert sum(r.mismatched for r in rates) == catalog.price_mismatches(spark, sf0001).count()
+    assert all(0.0 <= r.mismatch_share <= 1.0 and r.price_mismatched <= r.mismatched for r in rates)

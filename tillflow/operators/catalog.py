@@ -57,8 +57,8 @@ def enrich_with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def price_mismatches(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales whose name, category or price differ from the entry in effect."""
+def _flagged(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Accepted sales with the entry in effect and the three difference flags."""
     accepted = lines.where(F.col("outcome") == "accepted").select(
         "topic_partition",
         "msg_offset",
@@ -71,14 +71,39 @@ def price_mismatches(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.col("price").alias("sent_price"),
     )
     joined = entry_in_effect(accepted, products)
-    flagged = joined.select(
+    return joined.select(
         "topic_partition",
         "msg_offset",
         "line_no",
         "event_id",
         "product_id",
+        "drawn_at",
         (F.col("sent_name") != F.col("name")).alias("name_differs"),
         (F.col("sent_category") != F.col("category")).alias("category_differs"),
         (~to_money(F.col("sent_price")).eqNullSafe(to_money(F.col("price")))).alias("price_differs"),
     )
+
+
+def price_mismatches(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales whose name, category or price differ from the entry in effect."""
+    flagged = _flagged(lines, products).drop("drawn_at")
     return flagged.where(F.col("name_differs") | F.col("category_differs") | F.col("price_differs"))
+
+
+def catalog_mismatch_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product and catalogue draw in effect: sales, mismatched sales and their share.
+
+    A high share for a draw means producers kept sending attributes of an
+    earlier catalogue after a restart redrew it.
+    """
+    flagged = _flagged(lines, products)
+    any_flag = F.col("name_differs") | F.col("category_differs") | F.col("price_differs")
+    return (
+        flagged.groupBy("product_id", "drawn_at")
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.sum(F.when(any_flag, 1).otherwise(0)).cast("bigint").alias("mismatched"),
+            F.sum(F.when(F.col("price_differs"), 1).otherwise(0)).cast("bigint").alias("price_mismatched"),
+        )
+        .withColumn("mismatch_share", F.col("mismatched") / F.col("sales"))
+    )

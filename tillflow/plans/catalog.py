@@ -28,6 +28,11 @@ def price_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.price_mismatches(sale_lines(spark, tables_dir), products(spark, tables_dir))
 
 
+def catalog_mismatch_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of sales per product and catalogue draw sent with stale attributes."""
+    return C.catalog_mismatch_rates(sale_lines(spark, tables_dir), products(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB dialect): the latest catalogue entry of every product.
 CURRENT_CATALOG_SQL = """
 SELECT product_id, name, category, price, base_cost, drawn_at
