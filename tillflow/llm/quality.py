@@ -113,14 +113,14 @@ class LinearScorer:
     def _odds(self, votes, total: float, n: int) -> float:
         return self.bias + self.votes[range(len(votes)), votes].sum() + total / max(1, n) ** 0.5
 
-    def train(self, rows: list[tuple], targets: np.ndarray, epochs: int = 6, rate: float = 0.1) -> None:
+    def train(self, rows: list[tuple], targets: np.ndarray, steps: int = 50_000, rate: float = 0.1) -> None:
         """Fit to rows of votes, features and number of words; a fifth of the rows only sets the threshold."""
         shuffled = np.random.default_rng(7)
         order = shuffled.permutation(len(rows))
         held_out, fitted = order[: len(rows) // 5], order[len(rows) // 5 :]
         balance = (1 - targets).sum() / max(1.0, targets.sum())
         seen = np.full(DIMENSIONS, 1e-3)
-        for _ in range(epochs):
+        for _ in range(1 + steps // max(1, len(fitted))):
             for i in shuffled.permutation(fitted):
                 votes, (features, counts), n = rows[i]
                 odds = self._odds(votes, self.words[features] @ counts, n)
