@@ -83,8 +83,8 @@ def combine_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np
     for _ in range(rounds):
         share = belief * counts
         total = share.sum(axis=1)
-        habits = (np.einsum("cp,plv->clv", share, cast) + 0.1) / (total[:, None, None] + 0.3)
-        score = np.log(total + 0.1)[:, None] + np.einsum("clv,plv->cp", np.log(habits), cast)
+        habits = (np.einsum("cp,plv->clv", share, cast) + 0.01) / (total[:, None, None] + 0.03)
+        score = np.log(total + 0.01)[:, None] + np.einsum("clv,plv->cp", np.log(habits), cast)
         score = np.where(possible, score, -np.inf)
         belief = np.exp(score - score.max(axis=0))
         belief /= belief.sum(axis=0)
