@@ -43,8 +43,7 @@ def entry_in_effect(events: DataFrame, products: DataFrame, at: str = "sent_at")
     cond = (F.col(f"_big.{at}") >= F.col("_small.drawn_at")) & (
         F.col("_small.valid_to").isNull() | (F.col(f"_big.{at}") < F.col("_small.valid_to"))
     )
-    spread = "msg_offset" if "msg_offset" in events.columns else at
-    return join_small(events, intervals, ["product_id"], cond, spread=spread).drop("valid_to")
+    return join_small(events, intervals, ["product_id"], cond).drop("valid_to")
 
 
 def enrich_with_product(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,11 +1,8 @@
-"""Joining a large table to a small one without a skewed shuffle.
+"""Joining a large table to one that is usually small.
 
-The small side (catalogue intervals, per-partition start offsets) is
-broadcast only after its row count is checked against a limit. Beyond the
-limit the join falls back to salting: the large side gets a salt from a hash
-of one of its high-cardinality columns, the small side is replicated once per
-salt value, and the join key gains the salt. A key holding a third of the
-large side is then spread over ``salt_buckets`` tasks instead of one.
+Spark picks the join from the sizes it knows: a small side is broadcast, a
+large one is shuffled, and skewed keys are split at run time. Nothing is
+counted while the query is built.
 """
 
 from __future__ import annotations
@@ -13,45 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-DEFAULT_SALT_BUCKETS = 64
-
 
 def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    keys: list[str],
-    condition: Column | None = None,
-    how: str = "inner",
-    spread: str | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    big: DataFrame, small: DataFrame, keys: list[str], condition: Column | None = None, how: str = "inner"
 ) -> DataFrame:
     """``big`` joined to ``small`` on equal ``keys`` plus an optional condition.
 
     ``condition`` may refer to columns of both sides by name (they must not
-    clash apart from the keys). ``spread`` names a column of ``big`` used for
-    salting when ``small`` is too large to broadcast.
+    clash apart from the keys).
     """
-    b = big.alias("_big")
-    n = small.count()
-    if n <= max_broadcast_rows:
-        s = F.broadcast(small).alias("_small")
-        on = [F.col(f"_big.{k}") == F.col(f"_small.{k}") for k in keys]
-    else:
-        if spread is None:
-            raise ValueError("small side exceeds the broadcast limit and no spread column was given")
-        b = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread)), F.lit(salt_buckets))).alias("_big")
-        s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))).alias("_small")
-        on = [F.col(f"_big.{k}") == F.col(f"_small.{k}") for k in [*keys, "_salt"]]
+    on = [F.col(f"_big.{k}") == F.col(f"_small.{k}") for k in keys]
     cond = on[0]
-    for c in on[1:]:
+    for c in [*on[1:], *([] if condition is None else [condition])]:
         cond = cond & c
-    if condition is not None:
-        cond = cond & condition
-    joined = b.join(s, cond, how)
-    small_cols = [c for c in small.columns if c not in keys]
-    return joined.select(
+    return big.alias("_big").join(small.alias("_small"), cond, how).select(
         *[F.col(f"_big.{c}") for c in big.columns],
-        *[F.col(f"_small.{c}") for c in small_cols],
+        *[F.col(f"_small.{c}") for c in small.columns if c not in keys],
     )

@@ -72,7 +72,7 @@ def resume_from_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
     cond = F.col("_small.committed_offset").isNull() | (
         F.col("_big.msg_offset") >= F.col("_small.committed_offset")
     )
-    joined = join_small(messages, points, ["topic", "topic_partition"], cond, spread="msg_offset")
+    joined = join_small(messages, points, ["topic", "topic_partition"], cond)
     return joined.select("group_name", "topic", "topic_partition", "msg_offset", "sent_at", "value")
 
 

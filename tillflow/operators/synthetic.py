@@ -70,7 +70,7 @@ def _with_products(spark: SparkSession, n: int, seed: int, catalog: DataFrame) -
         raise ValueError("the catalogue is empty")
     keys = spark.range(n).select(F.col("id").alias("key"))
     keys = keys.withColumn("_pick", F.floor(draw(seed, F.col("key"), "product") * size).cast("int"))
-    return join_small(keys, numbered, ["_pick"], spread="key").drop("_pick")
+    return join_small(keys, numbered, ["_pick"]).drop("_pick")
 
 
 def _event_time(seed: int, start: dt.datetime, end: dt.datetime) -> Column:

@@ -20,6 +20,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings every tillflow job assumes."""
     spark.conf.set("spark.sql.session.timeZone", TIMEZONE)
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # A field that occurs twice must not cost the event; unknown fields are ignored.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark

@@ -37,6 +37,13 @@ def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFr
     return df
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Asked of the file system that Spark reads the path with, which need not be this machine's."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def read_message_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None, spread: int | None = None
 ) -> DataFrame:
@@ -52,7 +59,7 @@ def read_message_stream(
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = os.path.split(path)
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:

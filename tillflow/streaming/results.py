@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +66,10 @@ def merge_top_k(
         try:
             previous = result.latest(before=batch_id)
             candidates = candidates.unionByName(previous.select(*candidates.columns))
-        except Exception:
-            pass
+        except AnalysisException as missing:
+            # Only the first batch has no earlier version; any other failure must fail the batch.
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
         merged = candidates.orderBy(*order).limit(k)
         # Materialise before overwriting: the previous version is an input.
         rows = spark.createDataFrame(merged.collect(), merged.schema)
