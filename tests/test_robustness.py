@@ -23,7 +23,7 @@ def test_a_message_folder_given_as_uri_is_streamed_whole(spark, workdir):
 
 
 def test_top_rows_survive_batches_and_a_failed_read_fails_the_batch(spark, workdir):
-    result = VersionedResult(spark, f"{workdir}/top")
+    result = VersionedResult(spark, f"{workdir}/top", spark.range(0).schema)
     keep = merge_top_k(result, [F.desc("id")], 3)
     keep(spark.range(0, 10).toDF("id"), 0)
     keep(spark.range(5, 9).toDF("id"), 1)

@@ -70,8 +70,14 @@ def is_int(t: Column) -> Column:
     return t.isin(*INT_TYPES)
 
 
-def is_int_overflow(t: Column) -> Column:
-    return t.isin(*INT_OVERFLOW_TYPES)
+def is_int_overflow(t: Column, line: Column, name: str) -> Column:
+    """An integer beyond the bigint range.
+
+    The kind alone doesn't tell: integers of 39 digits and more are kept as doubles, and a long number may be
+    written with a fraction of zero. So for these rare kinds, the digits themselves are looked at.
+    """
+    rare = t.isin("DOUBLE", *INT_OVERFLOW_TYPES)
+    return F.when(rare, F.get_json_object(line, f"$.{name}").rlike(r"^-?\d+$")).otherwise(False)
 
 
 def is_absent(t: Column) -> Column:

@@ -148,11 +148,14 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
     def v(f: str) -> Column:
         return F.col(f"_v_{f}")
 
+    def long_int(f: str) -> Column:
+        return J.is_int_overflow(t(f), F.col("line"), f)
+
     wrong = [~(J.is_absent(t(f)) | J.is_text(t(f))) for f in spec.text]
-    wrong += [~(J.is_absent(t(f)) | J.is_int(t(f)) | J.is_int_overflow(t(f))) for f in spec.ints]
+    wrong += [~(J.is_absent(t(f)) | J.is_int(t(f)) | long_int(f)) for f in spec.ints]
     wrong += [~(J.is_absent(t(f)) | J.is_number(t(f))) for f in spec.money]
     out_of_range = [
-        J.is_int_overflow(t(f)) | (J.is_int(t(f)) & ((v(f) < lo) | (v(f) > hi))) for f, (lo, hi) in spec.ints.items()
+        long_int(f) | (J.is_int(t(f)) & ((v(f) < lo) | (v(f) > hi))) for f, (lo, hi) in spec.ints.items()
     ]
     overflow = [J.is_number(t(f)) & overflows(v(f)) for f in spec.money]
 

@@ -82,3 +82,29 @@ def build_stock_movements(
         n = count if n is None else n
         start, end = start or lo, end or hi
     return S.build_stock_movements(spark, catalog, n, seed, start, end, warehouses)
+
+
+def route_events(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime,
+    end: dt.datetime,
+    n: int = 86_400,
+    seed: int = 42,
+    destination: str | None = None,
+) -> DataFrame:
+    """Mixed synthetic traffic over the current catalogue, 70% sales, each message published to its own topic.
+
+    One message a second for a day by default. The result is what was sent, with the number of each message.
+    """
+    catalog = current_catalog(products(spark, tables_dir))
+    records = {
+        SALES_TOPIC: S.build_sales(spark, catalog, n, seed, start, end),
+        WAREHOUSE_TOPIC: S.build_stock_movements(spark, catalog, n, seed, start, end, S.DEFAULT_WAREHOUSES),
+    }
+    sales, moves = (
+        S.route_events(S.wire_messages(rows), "key", seed).where(F.col("topic") == topic) for topic, rows in records.items()
+    )
+    sent = sales.unionByName(moves).select("key", "topic", "value")
+    publish_to_folder(sent, destination or session.fresh_dir(spark, "routed"))
+    return sent

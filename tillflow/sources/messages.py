@@ -14,57 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import MESSAGE_SCHEMA
+from tillflow.sources.files import is_folder
+
+#: Session setting: deal messages over this many partitions before they are decoded. It helps where a table lies
+#: in fewer row groups than there are cores. Unset, they are read as they lie, without a shuffle.
+INPUT_PARTITIONS = "spark.tillflow.inputPartitions"
+#: Bytes of the files in a micro-batch.
+BATCH_BYTES = 64 << 30
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """A message table, read with its declared schema.
-
-    Decoding is CPU-bound per line. When the table has fewer input splits than
-    the cluster has cores (a small table in one Parquet row group), ``spread``
-    deals its rows round-robin over ``defaultParallelism`` partitions so every
-    core decodes; a large table already has more splits than cores and is read
-    as it lies, with no extra shuffle.
-    """
-    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+def _dealt(messages: DataFrame) -> DataFrame:
+    partitions = messages.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return messages.repartition(int(partitions)) if partitions else messages
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Asked of the file system that Spark reads the path with, which need not be this machine's."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return files.exists(location) and files.getFileStatus(location).isDirectory()
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """A message table, read with its declared schema."""
+    return _dealt(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
 
 
 def read_message_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, spread: int | None = None
+    spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Message files as a stream, oldest file first.
 
     ``path`` is a folder of Parquet message files, or one such file; a single
     file is watched through its folder with a file-name filter, which is how
-    a file source has to be pointed at it. A landing folder of few large files
-    yields few tasks per micro-batch; ``spread`` deals each micro-batch's rows
-    round-robin over that many partitions so decoding uses every core (a Kafka
-    source already has one task per topic partition and needs no spreading).
+    a file source has to be pointed at it. A micro-batch takes whole files, up to
+    ``max_bytes`` or, if given, ``max_files``; the rest waits for the next one.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not _is_folder(spark, path):
+    limit = ("maxFilesPerTrigger", str(max_files)) if max_files else ("maxBytesPerTrigger", str(max_bytes))
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option(*limit)
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(path)
-    return stream.repartition(spread) if spread else stream
+        return _dealt(reader.option("pathGlobFilter", name).parquet(folder))
+    return _dealt(reader.parquet(path))
 
 
 def read_kafka_stream(

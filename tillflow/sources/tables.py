@@ -3,16 +3,18 @@
 A ``TableStore`` is a database in the session catalog whose tables live as
 folders under one root: ``<root>/sales`` and ``<root>/stock_movements``, each
 partitioned by ``event_month``. Tables are created with ``IF NOT EXISTS`` and
-written by appending, never overwriting; nothing is deduplicated. Reads always
-use the declared schema, so a filter on ``event_month`` is a partition filter
-and a filter on ``event_time`` reaches the Parquet reader as a pushed filter.
-Files written by a streaming file sink carry a ``_spark_metadata`` log, which
-batch reads of the same folder honour, so readers only see committed files.
+written by adding loads; nothing is deduplicated. Within a month, every load has a
+partition of its own, named by ``load_id``. A load that is written again, such as
+a retried micro-batch, replaces itself and nothing else. Batch jobs and streams
+write the same way, and the partitions are registered, so a table gives the same
+rows by name and by location. A filter on ``event_month`` is a partition filter,
+and one on ``event_time`` reaches the Parquet reader as a pushed filter.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,36 +47,38 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def list_tables(self) -> list[str]:
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database))
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
 
     def create_if_absent(self, name: str) -> None:
         schema = TABLE_SCHEMAS[name]
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(schema)}) "
-            f"USING parquet PARTITIONED BY (event_month) LOCATION '{self.path(name)}'"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(schema)}, load_id string) "
+            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY (event_month, load_id) LOCATION '{self.path(name)}'"
         )
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Create the table if needed and append ``rows``, one folder per month."""
+    def append(self, name: str, rows: DataFrame, load_id: str | None = None) -> None:
+        """Create the table if needed and add ``rows`` as one load, a new one unless ``load_id`` is given.
+
+        Rows are gathered by month first, so that a load has few files; Spark splits months that are large.
+        """
         self.create_if_absent(name)
-        schema = TABLE_SCHEMAS[name]
-        (
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            .write.mode("append")
-            .partitionBy("event_month")
-            .parquet(self.path(name))
-        )
+        stored = [F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields]
+        load = rows.select(*stored, F.lit(load_id or uuid.uuid4().hex).alias("load_id"))
+        load.hint("rebalance", "event_month").write.insertInto(self.qualified(name), overwrite=True)
 
     def scan(self, name: str) -> DataFrame | None:
         """The table's rows with the declared schema, or None when it does not exist."""
         if not self.exists(name):
             return None
-        return read_table(self.spark, self.path(name), name)
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.spark.table(self.qualified(name)).select(*TABLE_SCHEMAS[name].names)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A stored table folder read with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).option("basePath", path).parquet(path)
+    schema = TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.names)
 
 
 def rewrite_clustered(rows: DataFrame, path: str) -> None:

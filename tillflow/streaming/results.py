@@ -1,6 +1,6 @@
 """Result tables kept current by streaming queries.
 
-A streaming aggregate emits, per micro-batch, its current result; the sink
+A streaming query emits, per micro-batch, its current result; the sink
 writes it as version ``batch_id`` of a result folder (``batch_id=<n>``
 sub-folders, dynamic partition overwrite). A retried micro-batch rewrites the
 same version, so retries are harmless, and readers take the newest version.
@@ -12,19 +12,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from tillflow.sources.files import make_folder, remove_folder
+
+#: Versions left for readers that started before the newest one was written, and for retried batches.
+KEPT_VERSIONS = 3
 
 
 class VersionedResult:
-    """A result folder holding one version of the result per micro-batch."""
+    """A result folder holding the latest versions of a result, one per micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = StructType(schema.fields).add("batch_id", LongType())
+        self._written: list[int] = []
+        make_folder(spark, self.path)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a version, and remove older ones that this object wrote."""
         (
             rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
             .write.mode("overwrite")
@@ -32,25 +41,20 @@ class VersionedResult:
             .partitionBy("batch_id")
             .parquet(self.path)
         )
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > KEPT_VERSIONS:
+            remove_folder(self.spark, f"{self.path}/batch_id={self._written.pop(0)}")
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The newest version of the result (older than batch ``before`` if given)."""
-        all_versions = self.spark.read.parquet(self.path)
+        """The newest version of the result (older than batch ``before`` if given), empty if there is none."""
+        all_versions = self.spark.read.schema(self.schema).parquet(self.path)
         if before is not None:
             all_versions = all_versions.where(F.col("batch_id") < F.lit(int(before)))
         newest = all_versions.agg(F.max("batch_id").alias("batch_id"))
         return all_versions.join(newest, "batch_id").drop("batch_id")
 
 
-def write_versions(result: VersionedResult) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each batch's output as a version."""
-
-    def _write(batch: DataFrame, batch_id: int) -> None:
-        result.write(batch, batch_id)
-
-    return _write
-
-
 def merge_top_k(
     result: VersionedResult, order: list, k: int
 ) -> Callable[[DataFrame, int], None]:
@@ -61,18 +65,11 @@ def merge_top_k(
     """
 
     def _merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         candidates = batch.orderBy(*order).limit(k)
-        try:
-            previous = result.latest(before=batch_id)
-            candidates = candidates.unionByName(previous.select(*candidates.columns))
-        except AnalysisException as missing:
-            # Only the first batch has no earlier version; any other failure must fail the batch.
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-        merged = candidates.orderBy(*order).limit(k)
+        previous = result.latest(before=batch_id).select(*candidates.columns)
+        merged = candidates.unionByName(previous).orderBy(*order).limit(k)
         # Materialise before overwriting: the previous version is an input.
-        rows = spark.createDataFrame(merged.collect(), merged.schema)
+        rows = batch.sparkSession.createDataFrame(merged.collect(), merged.schema)
         result.write(rows, batch_id)
 
     return _merge
