@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.llm.tokenizing import PieceCache, batches_by_size
+from tillflow.llm.tokenizing import piece_cache, batches_by_size
 
 
 def token_count(text: Column | str, tokenizer: str) -> Column:
@@ -21,7 +21,7 @@ def token_count(text: Column | str, tokenizer: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lengths = PieceCache(tokenizer, len)
+        lengths = piece_cache(tokenizer, len)
         for texts in batches:
             counts: list[int] = []
             for batch in batches_by_size(texts):

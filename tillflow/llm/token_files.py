@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.range_coding import decode_segment, encode_segment
 from tillflow.llm.staging import stage
-from tillflow.llm.tokenizing import PieceCache
+from tillflow.llm.tokenizing import piece_cache
 
 #: A segment is closed once it holds this many ids.
 SEGMENT_IDS = 1 << 20
@@ -29,6 +29,10 @@ SEGMENT = (
 )
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> None:
     """Encode every text with a tokenizer file, add ``end_id``, and write all ids by ascending ``doc_id``.
 
@@ -36,10 +40,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     comes first, rows that repeat a ``doc_id`` are ordered by a hash of their text. ``folder`` must not exist.
     """
     order = ("doc_id", F.xxhash64("text"))
-    end = array("I", [end_id]).tobytes()
+    end = id_bytes([end_id])
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoded = PieceCache(tokenizer, lambda ids: array("I", ids).tobytes())
+        encoded = piece_cache(tokenizer, id_bytes)
         part, start = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         held: list[bytes] = []

@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
 from typing import Any
 
-#: Pieces that are kept from one batch to the next; older ones are encoded again.
-KEPT_PIECES = 600_000
+#: Pieces in a generation. Two are kept; pieces that neither has met are encoded again.
+KEPT_PIECES = 300_000
 
 
 class JsonTokenizer:
     """A byte-level BPE file of the ``tokenizers`` library."""
 
-    #: Pieces keep the space or line end in front of them.
-    boundary = re.compile(r"(?<=[^\s▁])(?=[ \n][^\s▁])")
+    #: Visible characters with the white space before them; longer white space joins what is on both sides of it.
+    _piece = re.compile(r"[\s▁]*[^\s▁]+(?:(?![ \n][^\s▁])[\s▁]+[^\s▁]*)*|[\s▁]+")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -30,6 +32,9 @@ class JsonTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._library = Tokenizer.from_file(path)
 
+    def split(self, text: str) -> list[str]:
+        return self._piece.findall(text)
+
     def encode(self, piece: str) -> list[int]:
         return self._library.encode(piece, add_special_tokens=False).ids
 
@@ -40,13 +45,16 @@ class JsonTokenizer:
 class PieceTokenizer:
     """A BPE model file of the ``sentencepiece`` library, which puts a space in front of every text itself."""
 
-    boundary = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
+    _boundary = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         self._library = SentencePieceProcessor(model_file=path)
 
+    def split(self, text: str) -> list[str]:
+        return self._boundary.split(text) if text else []
+
     def encode(self, piece: str) -> list[int]:
         return self._library.encode(piece)
 
@@ -78,18 +86,36 @@ class PieceCache(dict):
         super().__init__()
         self._tokenizer = load_tokenizer(path)
         self._form = form
+        self._older: dict[str, Any] = {}
 
     def __missing__(self, piece: str):
-        value = self[piece] = self._form(self._tokenizer.encode(piece))
+        value = self._older.get(piece)
+        if value is None:
+            value = self._form(self._tokenizer.encode(piece))
+        self[piece] = value
         return value
 
     def split(self, text: str) -> list[str]:
         """The text cut where no token can cross."""
         if len(self) > KEPT_PIECES:
+            self._older = dict(self)
             self.clear()
-        return self._tokenizer.boundary.split(text) if text else []
+        return self._tokenizer.split(text)
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode the pieces not known yet in one batch."""
-        new = [piece for piece in set(pieces) if piece not in self]
+        new = [piece for piece in set(pieces) if piece not in self and piece not in self._older]
         self.update(zip(new, map(self._form, self._tokenizer.encode_batch(new))))
+
+
+def piece_cache(path: str, form: Callable[[list[int]], Any]) -> PieceCache:
+    """The cache of this Python process for a tokenizer file and a form, told apart by the form's name.
+
+    It outlives the task. Functions that travel with their code get new globals in every task, so the
+    caches are kept in a module of their own.
+    """
+    caches = vars(sys.modules.setdefault("tillflow_piece_caches", ModuleType("tillflow_piece_caches")))
+    key = f"{form.__name__} {path}"
+    if key not in caches:
+        caches[key] = PieceCache(path, form)
+    return caches[key]
