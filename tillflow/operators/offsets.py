@@ -46,6 +46,30 @@ def partition_ends(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic", "topic_partition").agg((F.max("msg_offset") + 1).alias("end_offset"))
 
 
+def group_partitions(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Position and end of every partition a group committed in, and of all others of the topics it reads.
+
+    ``committed_offset`` is null where the group never committed, ``end_offset`` where there are no messages.
+    Partitions travel as one list per group and topic, so each table is read once.
+    """
+    def missing(name: str, kind: str):
+        return F.lit(None).cast(kind).alias(name)
+
+    committed = F.struct("topic_partition", "committed_offset", "last_commit_time", missing("end_offset", "bigint"))
+    end = F.struct(
+        "topic_partition", missing("committed_offset", "bigint"), missing("last_commit_time", "timestamp"), "end_offset"
+    )
+    groups = positions(commits).groupBy("group_name", "topic").agg(F.collect_list(committed).alias("_committed"))
+    topics = partition_ends(messages).groupBy("topic").agg(F.collect_list(end).alias("_ends"))
+    both = F.concat("_committed", F.coalesce("_ends", F.array()))
+    return (
+        groups.join(topics, "topic", "left")
+        .select("group_name", "topic", F.inline(both))
+        .groupBy(*GROUP_KEY)
+        .agg(*[F.max(c).alias(c) for c in ("committed_offset", "last_commit_time", "end_offset")])
+    )
+
+
 def resume_points(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Where each group resumes in every partition of the topics it reads.
 
@@ -53,11 +77,8 @@ def resume_points(commits: DataFrame, messages: DataFrame) -> DataFrame:
     (with messages), with ``committed_offset`` null where the group never
     committed in that partition (it then reads from the start).
     """
-    group_topics = commits.select("group_name", "topic").distinct()
-    parts = messages.select("topic", "topic_partition").distinct()
-    return group_topics.join(parts, "topic").join(positions(commits), GROUP_KEY, "left").select(
-        *GROUP_KEY, "committed_offset"
-    )
+    points = group_partitions(commits, messages).where(F.col("end_offset").isNotNull())
+    return points.select(*GROUP_KEY, "committed_offset")
 
 
 def resume_from_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
@@ -78,21 +99,7 @@ def resume_from_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Committed position, end offset and lag per group, topic and partition."""
-    ends = partition_ends(messages)
-    group_topics = commits.select("group_name", "topic").distinct()
-    from_table = group_topics.join(ends.select("topic", "topic_partition"), "topic")
-    from_commits = commits.select(*GROUP_KEY)
-    keys = from_table.unionByName(from_commits).distinct()
-    lag = (
-        keys.join(positions(commits), GROUP_KEY, "left")
-        .join(ends, ["topic", "topic_partition"], "left")
-        .select(
-            *GROUP_KEY,
-            "committed_offset",
-            "last_commit_time",
-            F.coalesce(F.col("end_offset"), F.lit(0)).cast("bigint").alias("end_offset"),
-        )
-    )
+    lag = group_partitions(commits, messages).withColumn("end_offset", F.coalesce("end_offset", F.lit(0).cast("bigint")))
     return lag.withColumn(
         "lag", (F.col("end_offset") - F.coalesce(F.col("committed_offset"), F.lit(0))).cast("bigint")
     )
