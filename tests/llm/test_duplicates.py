@@ -96,3 +96,13 @@ def test_repeated_passages_are_found_with_small_changes(spark):
     found = pairs[0, 1]
     assert abs(found["start"] - 120) <= 2 and abs(found["end"] - 198) <= 2 and found["similarity"] > 0.9
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_common_phrases_do_not_hide_a_passage(spark):
+    shared = [prose(1000 + i, 50).split() for i in range(30)]
+    phrases = [" ".join(p[i : i + 9]) for p in shared for i in range(0, 42, 7)]
+    early = [f"{prose(2000 + i, 20)} {phrase} {prose(3000 + i, 20)}" for i, phrase in enumerate(phrases)]
+    late = [" ".join([prose(4000 + i), *shared[i % 30], prose(5000 + i)]) for i in range(60)]
+    rows = repeated_passages(documents(spark, early + late)).collect()
+    n = len(early)
+    assert {(r["source_id"] - n, r["doc_id"] - n) for r in rows} == {(i, i + 30) for i in range(30)}
