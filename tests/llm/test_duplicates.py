@@ -98,6 +98,25 @@ def test_repeated_passages_are_found_with_small_changes(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_short_passages_are_found_at_every_similarity(spark):
+    texts, want = [], set()
+    for case in range(120):
+        words = [f"{case}w{i}" for i in range(50 + case % 11)]
+        changed = words.copy()
+        every = 5 if case % 2 else 10
+        for i in range(every - 1, len(words), every):
+            changed[i] = f"changed{case}n{i}"
+        if case % 4 == 0:
+            del changed[22]
+            changed.insert(40, "more")
+        want.add((len(texts), len(texts) + 1))
+        texts += [" ".join([prose(3 * case), *words, prose(3 * case + 1)]), " ".join([prose(3 * case + 2), *changed, prose(9000 + case)])]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    found = {(r["source_id"], r["doc_id"]) for r in rows}
+    assert all(r["similarity"] >= 0.8 and r["end"] - r["start"] >= 50 for r in rows)
+    assert found <= want and len(found) >= 0.95 * len(want)
+
+
 def test_common_phrases_do_not_hide_a_passage(spark):
     shared = [prose(1000 + i, 50).split() for i in range(30)]
     phrases = [" ".join(p[i : i + 9]) for p in shared for i in range(0, 42, 7)]
