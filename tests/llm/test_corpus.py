@@ -138,6 +138,16 @@ def test_page_text_keeps_the_article_only():
     assert extract(PAGE) == "\n\n".join([*article, "Point one.", "Point two."])
 
 
+LONG = "A paragraph of the article, long enough to count as prose; it has commas, marks, and several clauses. " * 2
+
+
+@pytest.mark.parametrize("part", ["<ul>{}</ul>", "<table>{}</table>", "<blockquote>{}</blockquote>", "<section id=one>{}</section>"])
+def test_page_text_keeps_what_surrounds_a_long_part(part):
+    row = {"<ul>": "<li>{}</li>", "<tab": "<tr><td>{}</td></tr>"}.get(part[:4], "<p>{}</p>")
+    html = f"<body><article><h1>Title</h1><p>Intro.</p>{part.format(row.format(LONG) * 10)}<p>The end.</p></article>"
+    assert extract(html).split("\n\n") == ["Title", "Intro.", *[LONG.strip()] * 10, "The end."]
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("plain", "plain"), ("<p>a<script>b", "a"), ("1 < 2", "1 < 2"), ("<nav>a</nav>", "")])
 def test_page_text_of_odd_pages(html, text):
     assert extract(html) == text
