@@ -148,6 +148,14 @@ def test_page_text_keeps_what_surrounds_a_long_part(part):
     assert extract(html).split("\n\n") == ["Title", "Intro.", *[LONG.strip()] * 10, "The end."]
 
 
+def test_page_text_keeps_sections_named_like_other_text():
+    html = f"""<article><div class="post-header"><h1>Title</h1></div><p>{LONG}</p>
+<section id="related-work"><h2>Related work</h2><p>{LONG}</p></section><div id="social-history"><p>{LONG}</p></div>
+<h2 id="search">Search</h2><p>{LONG}</p></article>"""
+    text = LONG.strip()
+    assert extract(html).split("\n\n") == ["Title", text, "Related work", text, text, "Search", text]
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("plain", "plain"), ("<p>a<script>b", "a"), ("1 < 2", "1 < 2"), ("<nav>a</nav>", "")])
 def test_page_text_of_odd_pages(html, text):
     assert extract(html) == text
