@@ -156,6 +156,12 @@ def test_page_text_keeps_sections_named_like_other_text():
     assert extract(html).split("\n\n") == ["Title", text, "Related work", text, text, "Search", text]
 
 
+def test_page_text_drops_unlisted_menus_and_notices():
+    html = f"""<body><div class="topbar"><ul><li><a href=/>Start</a></li><li><a href=/n>News</a></li></ul></div>
+<div class="seitenleiste"><h3>Hinweis</h3><p>Heute zu.</p></div><h1>Title</h1><p>{LONG}</p><p>Short.</p><h2>More</h2><p>{LONG}</p>"""
+    assert extract(html).split("\n\n") == ["Title", LONG.strip(), "Short.", "More", LONG.strip()]
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("plain", "plain"), ("<p>a<script>b", "a"), ("1 < 2", "1 < 2"), ("<nav>a</nav>", "")])
 def test_page_text_of_odd_pages(html, text):
     assert extract(html) == text
