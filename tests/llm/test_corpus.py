@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -98,6 +99,13 @@ def test_language_model_scores(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_language_model_learns_how_far_to_trust_contexts(spark):
+    r = random.Random(3)
+    texts = [" ".join(f"w{r.randrange(300)}" for _ in range(100)) for _ in range(400)]
+    unrelated = score_texts(documents(spark, texts)).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert unrelated[0] > 1.002 * unrelated[1]
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, sf001):
     sums = jobs.language_model_scores(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > sums[1]
