@@ -20,6 +20,7 @@ from tillflow.llm.mixing import mix_sources
 from tillflow.llm.page_text import main_text
 from tillflow.llm.passages import repeated_passages
 from tillflow.llm.quality import score_documents
+from tillflow.llm.sharding import shard_documents
 from tillflow.llm.simhash import fingerprint_column, link_near_duplicates
 from tillflow.llm.text import whole
 from tillflow.llm.token_counts import token_count
@@ -131,3 +132,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Long passages that a document shares with an earlier one."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its place there; equal texts share a shard as far as equal numbers allow."""
+    text = whole(F.col("text"))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.sha2(text.cast("binary"), 256).alias("link"),
+    )
+    return shard_documents(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
