@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.tokenizing import release_pieces
+
 #: Hashed weights of the scorer.
 DIMENSIONS = 1 << 18
 #: About how many documents the scorer is trained on, reviewed ones first.
@@ -99,11 +101,15 @@ class LinearScorer:
         self._weights: list[float] = []
         self._of_word: dict[str, float] = {}
 
-    def score(self, votes: tuple[int, ...], words: set[str]) -> float:
+    def judge(self, text: str | None) -> float:
         """Log odds of being unfit."""
+        words = words_of(text)
+        return self.score(votes_of(text or "", words), words)
+
+    def score(self, votes: tuple[int, ...], words: set[str]) -> float:
         known = self._of_word
         self._weights = self._weights or self.words.tolist()
-        if len(known) > 500_000:
+        if len(known) > 200_000:
             known.clear()
         for word in words:
             if word not in known:
@@ -160,6 +166,7 @@ def score_documents(docs: DataFrame, reviews: DataFrame | None = None, accept: f
 
     @F.pandas_udf("array<int>")
     def votes(texts: pd.Series) -> pd.Series:
+        release_pieces()
         return texts.map(lambda text: votes_of(text or "", words_of(text)))
 
     @F.pandas_udf("votes array<int>, features binary, n int")
@@ -196,10 +203,10 @@ def score_documents(docs: DataFrame, reviews: DataFrame | None = None, accept: f
 
     @F.pandas_udf("double")
     def quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_pieces()
         scorer = LinearScorer(*trained.value)
         for texts in batches:
-            distinct = [(text or "", words_of(text)) for text in texts]
-            odds = np.array([scorer.score(votes_of(text, words), words) for text, words in distinct])
+            odds = np.fromiter(map(scorer.judge, texts), float, len(texts))
             yield pd.Series(1 / (1 + np.exp(np.clip(odds, -50, 50))), dtype="float64")
 
     scored = docs.withColumn("quality", quality("text"))

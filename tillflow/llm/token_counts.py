@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column
@@ -25,9 +24,7 @@ def token_count(text: Column | str, tokenizer: str) -> Column:
         for texts in batches:
             counts: list[int] = []
             for batch in batches_by_size(texts):
-                split = [lengths.split(text) for text in batch]
-                lengths.learn(chain.from_iterable(split))
-                counts += [sum(map(lengths.__getitem__, pieces)) for pieces in split]
+                counts += [sum(map(lengths.__getitem__, pieces)) for pieces in lengths.split(batch)]
             yield pd.Series(counts, dtype="int64")
 
     return count(text)

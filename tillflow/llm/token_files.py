@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.range_coding import decode_segment, encode_segment
 from tillflow.llm.staging import stage
-from tillflow.llm.tokenizing import piece_cache
+from tillflow.llm.tokenizing import batches_by_size, piece_cache
 
 #: A segment is closed once it holds this many ids.
 SEGMENT_IDS = 1 << 20
@@ -56,9 +57,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            split = chain.from_iterable(map(encoded.split, batches_by_size(batch["text"])))
+            for doc_id, pieces in zip(batch["doc_id"].astype("Int64"), split):
                 doc_ids.append(None if doc_id is pd.NA else doc_id)
-                held.append(b"".join(map(encoded.__getitem__, encoded.split(text or ""))) + end)
+                held.append(b"".join(map(encoded.__getitem__, pieces)) + end)
                 size += len(held[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield close()

@@ -13,11 +13,16 @@ import os
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from types import ModuleType
 from typing import Any
 
-#: Pieces in a generation. Two are kept; pieces that neither has met are encoded again.
-KEPT_PIECES = 300_000
+import numpy as np
+
+#: Characters of the pieces in a generation. Two are kept; pieces that neither has met are encoded again.
+KEPT_CHARACTERS = 2_500_000
+#: Pieces encoded as one text.
+JOINED = 500
 
 
 class JsonTokenizer:
@@ -25,12 +30,18 @@ class JsonTokenizer:
 
     #: Visible characters with the white space before them; longer white space joins what is on both sides of it.
     _piece = re.compile(r"[\s▁]*[^\s▁]+(?:(?![ \n][^\s▁])[\s▁]+[^\s▁]*)*|[\s▁]+")
+    #: A piece with text before and after it.
+    _inner = re.compile(r"[ \n][^\s▁](?:.*[^\s▁])?", re.S)
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._library = Tokenizer.from_file(path)
+        # In byte-level vocabularies, a token has one character for each byte it stands for.
+        tokens = self._library.get_vocab(with_added_tokens=True)
+        self._bytes = np.zeros(max(tokens.values(), default=-1) + 1, np.int64)
+        self._bytes[list(tokens.values())] = list(map(len, tokens))
 
     def split(self, text: str) -> list[str]:
         return self._piece.findall(text)
@@ -38,9 +49,26 @@ class JsonTokenizer:
     def encode(self, piece: str) -> list[int]:
         return self._library.encode(piece, add_special_tokens=False).ids
 
-    def encode_batch(self, pieces: list[str]) -> list[list[int]]:
+    def _encode_each(self, pieces: list[str]) -> list[list[int]]:
         return [x.ids for x in self._library.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def encode_batch(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of every piece. Pieces that could follow each other in a text are encoded together, which is faster."""
+        inner = self._inner.fullmatch
+        groups = [list(x) for x in batched([i for i, piece in enumerate(pieces) if inner(piece)], JOINED)]
+        ids: list[list[int] | None] = [None] * len(pieces)
+        for group, joined in zip(groups, self._encode_each(["".join(map(pieces.__getitem__, x)) for x in groups])):
+            ends = np.cumsum([len(pieces[i].encode("utf-8", "replace")) for i in group])
+            reached = np.cumsum(self._bytes[joined])
+            cuts = np.searchsorted(reached, ends)
+            if len(joined) and reached[-1] == ends[-1] and (reached[cuts] == ends).all():
+                for i, start, end in zip(group, [0, *(cuts + 1).tolist()], (cuts + 1).tolist()):
+                    ids[i] = joined[start:end]
+        rest = [i for i, known in enumerate(ids) if known is None]
+        for i, known in zip(rest, self._encode_each([pieces[i] for i in rest])):
+            ids[i] = known
+        return ids
+
 
 class PieceTokenizer:
     """A BPE model file of the ``sentencepiece`` library, which puts a space in front of every text itself."""
@@ -87,35 +115,42 @@ class PieceCache(dict):
         self._tokenizer = load_tokenizer(path)
         self._form = form
         self._older: dict[str, Any] = {}
+        self._characters = 0
 
-    def __missing__(self, piece: str):
-        value = self._older.get(piece)
-        if value is None:
-            value = self._form(self._tokenizer.encode(piece))
-        self[piece] = value
-        return value
-
-    def split(self, text: str) -> list[str]:
-        """The text cut where no token can cross."""
-        if len(self) > KEPT_PIECES:
+    def split(self, texts: Iterable[str]) -> list[list[str]]:
+        """Each text cut where no token can cross. All pieces are known afterwards, until the next call."""
+        if self._characters > KEPT_CHARACTERS:
             self._older = dict(self)
             self.clear()
-        return self._tokenizer.split(text)
-
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Encode the pieces not known yet in one batch."""
-        new = [piece for piece in set(pieces) if piece not in self and piece not in self._older]
-        self.update(zip(new, map(self._form, self._tokenizer.encode_batch(new))))
+            self._characters = 0
+        split = [self._tokenizer.split(text) for text in texts]
+        new = set().union(*split).difference(self)
+        met = new.intersection(self._older)
+        self.update((piece, self._older[piece]) for piece in met)
+        unmet = list(new - met)
+        self.update(zip(unmet, map(self._form, self._tokenizer.encode_batch(unmet))))
+        self._characters += sum(map(len, new))
+        return split
+
+
+def _caches() -> dict[str, PieceCache]:
+    """The caches of this Python process.
+
+    Functions that travel with their code get new globals in every task, so the caches are kept in a module of
+    their own.
+    """
+    return vars(sys.modules.setdefault("tillflow_piece_caches", ModuleType("tillflow_piece_caches"))).setdefault("caches", {})
 
 
 def piece_cache(path: str, form: Callable[[list[int]], Any]) -> PieceCache:
-    """The cache of this Python process for a tokenizer file and a form, told apart by the form's name.
-
-    It outlives the task. Functions that travel with their code get new globals in every task, so the
-    caches are kept in a module of their own.
-    """
-    caches = vars(sys.modules.setdefault("tillflow_piece_caches", ModuleType("tillflow_piece_caches")))
+    """The cache for a tokenizer file and a form, told apart by the form's name. It outlives the task, but no other cache does."""
     key = f"{form.__name__} {path}"
-    if key not in caches:
-        caches[key] = PieceCache(path, form)
-    return caches[key]
+    if key not in _caches():
+        release_pieces()
+        _caches()[key] = PieceCache(path, form)
+    return _caches()[key]
+
+
+def release_pieces() -> None:
+    """Free what earlier tasks of this process have kept, for work that needs the memory."""
+    _caches().clear()
