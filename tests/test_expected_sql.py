@@ -57,6 +57,12 @@ DASHBOARD_CASES = [
     ("hourly_sales_history", dashboard.hourly_sales_history, dashboard.HOURLY_SALES_HISTORY_SQL),
     ("sales_totals", dashboard.sales_totals, dashboard.SALES_TOTALS_SQL),
     ("daily_stock_flow", dashboard.daily_stock_flow, dashboard.DAILY_STOCK_FLOW_SQL),
+    ("product_ledger", dashboard.product_ledger, dashboard.PRODUCT_LEDGER_SQL),
+    (
+        "sales_by_store_and_category",
+        dashboard.sales_by_store_and_category,
+        dashboard.SALES_BY_STORE_AND_CATEGORY_SQL,
+    ),
     ("table_counts", dashboard.table_counts, dashboard.TABLE_COUNTS_SQL),
     ("month_partition_counts", feed.month_partition_counts, feed.MONTH_PARTITION_COUNTS_SQL),
     ("decode_sales", feed.decode_sales, feed.DECODE_SALES_SQL),

@@ -93,8 +93,8 @@ def daily_stock_flow(movements: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(StringType())
-def warehouse_key(names: pd.Series) -> pd.Series:
-    """Warehouse spelling folded for grouping: trimmed, NFC, lower case."""
+def folded_name(names: pd.Series) -> pd.Series:
+    """A name's spelling folded for grouping: trimmed, NFC, lower case."""
     return names.fillna("").str.strip().str.normalize("NFC").str.lower()
 
 
@@ -109,7 +109,7 @@ def warehouse_stock_flow(
     """
     per_spelling = trailing_window(movements, as_of, days).groupBy("warehouse", "product_id").agg(*flow_sums())
     return (
-        per_spelling.withColumn("warehouse", warehouse_key(F.col("warehouse")))
+        per_spelling.withColumn("warehouse", folded_name(F.col("warehouse")))
         .groupBy("warehouse", "product_id")
         .agg(
             F.sum("incoming").cast("bigint").alias("incoming"),
@@ -118,6 +118,48 @@ def warehouse_stock_flow(
     )
 
 
+def sales_by_store_and_category(sales: DataFrame) -> DataFrame:
+    """Sales, units and revenue per month, store and category, with subtotals on every level above.
+
+    ``level`` names the level: ``category``, ``store``, ``month`` or ``all``; columns it doesn't group by are null.
+    Spellings of a category that differ in padding, case or composition are one. Rows are first summed per spelling,
+    so that only those sums are folded and multiplied by the four levels.
+    """
+    per_spelling = sales.groupBy("event_month", "store_id", "category").agg(
+        F.count(F.lit(1)).alias("sales"), _units(), F.sum("total").alias("revenue")
+    )
+    folded = per_spelling.withColumn("category", folded_name(F.col("category")))
+    levels = {0: "category", 1: "store", 3: "month", 7: "all"}
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]), F.grouping_id().cast("int"))
+    return (
+        folded.rollup("event_month", "store_id", "category")
+        .agg(
+            level.alias("level"),
+            F.sum("sales").cast("bigint").alias("sales"),
+            F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+            F.sum("revenue").cast(REVENUE).alias("revenue"),
+        )
+        .select("level", "event_month", "store_id", "category", "sales", "total_quantity", "revenue")
+    )
+
+
+def product_ledger(sales: DataFrame, movements: DataFrame) -> DataFrame:
+    """Units sold, incoming and outgoing per product and day, and the net change in stock since the product's first day.
+
+    Both feeds are summed by day before they meet. The running sum then sorts one row for each day of a product, so
+    a product with a third of all events is no more work than any other.
+    """
+    day, none = F.to_date("event_time").alias("day"), F.lit(0).cast("bigint")
+    sold = sales.groupBy("product_id", day).agg(F.sum("quantity").cast("bigint").alias("sold"))
+    moved = movements.groupBy("product_id", day).agg(*flow_sums())
+    both = sold.select("*", none.alias("incoming"), none.alias("outgoing")).unionByName(moved.withColumn("sold", none))
+    units = ["sold", "incoming", "outgoing"]
+    ledger = both.groupBy("product_id", "day").agg(*[F.sum(c).cast("bigint").alias(c) for c in units])
+    so_far = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    net = F.sum(F.col("incoming") - F.col("outgoing") - F.col("sold")).over(so_far)
+    return ledger.withColumn("running_net", net.cast("bigint"))
+
+
 def month_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Rows per ``event_month`` of one stored table."""
     return df.groupBy("event_month").agg(F.count(F.lit(1)).alias("row_count")).select(

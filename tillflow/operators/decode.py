@@ -110,7 +110,11 @@ def decode_lines(messages: DataFrame, spec: WireSpec) -> DataFrame:
     was present), ``sent_<money field>`` (the number sent, on any object line)
     and the wire fields, null on rejected and blank lines.
     """
-    lines = message_lines(messages)
+    return decode_split(message_lines(messages), spec)
+
+
+def decode_split(lines: DataFrame, spec: WireSpec) -> DataFrame:
+    """``decode_lines`` for messages already split, as ``message_lines`` returns them."""
     parsed = lines.select(
         *KEY,
         "sent_at",

@@ -110,6 +110,20 @@ def dashboard_payloads(
     return chart.unionByName(stock).unionByName(recent).select("result", as_of_col.alias("as_of"), "payload")
 
 
+def dashboard_snapshot(sales: DataFrame, movements: DataFrame, as_of) -> DataFrame:
+    """The three dashboard results at one ``as_of``, as the arrays of a single row; those without rows are empty."""
+    feed = recent_sales_feed(recent_sales(sales))
+    newest = F.sort_array(F.collect_list(F.struct("rank", "product_id", "event_time")))
+    recent = feed.agg(newest.alias("_r")).select(
+        F.transform("_r", lambda r: r["product_id"]).alias("recent_product_id"),
+        F.transform("_r", lambda r: r["event_time"]).alias("recent_event_time"),
+    )
+    parts = sales_series(hourly_sales(sales, as_of)), stock_series(top_stock_movers(movements, as_of)), recent
+    rows = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
+    columns = [F.first(c, ignorenulls=True).alias(c) for part in parts for c in part.columns]
+    return rows.agg(*columns).select(as_of_column(as_of).alias("as_of"), "*")
+
+
 def table_counts(spark: SparkSession, sales: DataFrame | None, movements: DataFrame | None) -> DataFrame:
     """Row count of each stored table; 0 for a missing table."""
 

@@ -66,6 +66,14 @@ def warehouse_stock_flow(spark: SparkSession, tables_dir: str, as_of: AsOf = Non
     return A.warehouse_stock_flow(stored_movements(spark, tables_dir), as_of)
 
 
+def sales_by_store_and_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.sales_by_store_and_category(stored_sales(spark, tables_dir))
+
+
+def product_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.product_ledger(stored_sales(spark, tables_dir), stored_movements(spark, tables_dir))
+
+
 def sales_series(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     return R.sales_series(A.hourly_sales(stored_sales(spark, tables_dir), as_of))
 
@@ -227,3 +235,38 @@ EMPTY_IF_MISSING_SQL = (
     + " UNION ALL SELECT 'stock' AS result, count(*) AS row_count FROM (" + TOP_STOCK_MOVERS_SQL + ")"
     + " UNION ALL SELECT 'recent_sales' AS result, count(*) AS row_count FROM (" + RECENT_SALES_SQL + ")"
 )
+
+# Expected-result SQL (DuckDB dialect).
+_MONTH_SQL = "CAST(year(timezone('UTC', event_time)) * 100 + month(timezone('UTC', event_time)) AS INTEGER)"
+
+SALES_BY_STORE_AND_CATEGORY_SQL = STORED_SALES_SQL_CTE + f""",
+folded AS (
+    SELECT {_MONTH_SQL} AS event_month, store_id, lower(nfc_normalize(trim(category))) AS category, quantity, total
+    FROM accepted
+)
+SELECT CASE grouping(event_month, store_id, category) WHEN 0 THEN 'category' WHEN 1 THEN 'store' WHEN 3 THEN 'month' ELSE 'all' END AS level,
+       event_month, store_id, category,
+       count(*) AS sales, CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(total) AS DECIMAL(19,2)) AS revenue
+FROM folded
+GROUP BY ROLLUP (event_month, store_id, category)
+HAVING count(*) > 0
+"""
+
+PRODUCT_LEDGER_SQL = (
+    "WITH days AS (SELECT * FROM ("
+    + STORED_SALES_SQL_CTE
+    + """ SELECT product_id, CAST(timezone('UTC', event_time) AS DATE) AS day, quantity AS sold, 0 AS incoming, 0 AS outgoing FROM accepted)
+UNION ALL SELECT * FROM ("""
+    + STORED_MOVEMENTS_SQL_CTE
+    + """ SELECT product_id, CAST(timezone('UTC', event_time) AS DATE), 0,
+       CASE WHEN movement_type = 'supply' THEN quantity ELSE 0 END,
+       CASE WHEN movement_type IN ('relocation', 'write_off') THEN quantity ELSE 0 END FROM accepted)),
+summed AS (
+    SELECT product_id, day, CAST(sum(sold) AS BIGINT) AS sold, CAST(sum(incoming) AS BIGINT) AS incoming,
+           CAST(sum(outgoing) AS BIGINT) AS outgoing
+    FROM days GROUP BY product_id, day
+)
+SELECT *, CAST(sum(incoming - outgoing - sold) OVER (PARTITION BY product_id ORDER BY day) AS BIGINT) AS running_net
+FROM summed
+"""
+)

@@ -21,7 +21,14 @@ from tillflow.operators.aggregates import month_counts
 from tillflow.operators.movements import classify_movements
 from tillflow.operators.normalize import normalize_sales as _normalize_sales
 from tillflow.operators.normalize import normalize_stock_movements as _normalize_movements
-from tillflow.schemas import MOVEMENTS_TABLE, SALES_TABLE, SALES_TOPIC, WAREHOUSE_TOPIC
+from tillflow.schemas import (
+    MOVEMENT_WIRE_FIELDS,
+    MOVEMENTS_TABLE,
+    SALE_WIRE_FIELDS,
+    SALES_TABLE,
+    SALES_TOPIC,
+    WAREHOUSE_TOPIC,
+)
 from tillflow.sources.messages import read_messages, table_path
 
 Clock = dt.datetime | str | None
@@ -187,6 +194,13 @@ def repeated_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def wire_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that producers really send, per topic and JSON type, and the wire fields they leave out."""
+    return Q.field_profile(sale_lines(spark, tables_dir), SALES_TOPIC, SALE_WIRE_FIELDS).unionByName(
+        Q.field_profile(movement_lines(spark, tables_dir), WAREHOUSE_TOPIC, MOVEMENT_WIRE_FIELDS)
+    )
+
+
 def dedupe_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stored sale per event id: the copy that arrived first."""
     rows = _normalize_sales(sale_lines(spark, tables_dir), keep=("sent_at", *D.KEY))

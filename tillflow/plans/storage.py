@@ -9,13 +9,24 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow import session
-from tillflow.plans.feed import stored_movements, stored_sales
+from tillflow.operators.decode import decode_movement_lines, decode_sale_lines
+from tillflow.operators.normalize import normalize_sales, normalize_stock_movements, processing_time
+from tillflow.plans.feed import dedupe_sales, stored_movements, stored_sales
 from tillflow.schemas import MOVEMENTS_TABLE, SALES_TABLE
+from tillflow.sources.messages import read_messages, table_path
 from tillflow.sources.tables import TableStore, read_table, rewrite_clustered
 
 
+#: Message table of each stored table, and how its messages become rows.
+TOPICS = {
+    SALES_TABLE: ("sales_messages", decode_sale_lines, normalize_sales),
+    MOVEMENTS_TABLE: ("warehouse_messages", decode_movement_lines, normalize_stock_movements),
+}
+
+
 def new_store(spark: SparkSession, label: str = "store") -> TableStore:
     """An empty table store in a fresh folder with its own catalog database."""
     root = session.fresh_dir(spark, label)
@@ -68,3 +79,46 @@ def cluster_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = ingest_batch(spark, tables_dir)
     paths = cluster_store(spark, store, session.fresh_dir(spark, "clustered"))
     return read_table(spark, paths[SALES_TABLE], SALES_TABLE)
+
+
+def replace_sales_month(spark: SparkSession, tables_dir: str, month: int = 202610) -> DataFrame:
+    """Store all sales, then rebuild one month of them without repeated events; the table as it is afterwards."""
+    store = ingest_batch(spark, tables_dir, tables=(SALES_TABLE,))
+    rebuild_month(store, stored_sales(spark, tables_dir), dedupe_sales(spark, tables_dir), month)
+    return store.scan(SALES_TABLE)
+
+
+def rebuild_month(store: TableStore, sales: DataFrame, first_copies: DataFrame, month: int) -> None:
+    """Replace a month of the sales table by its first copies, and its sales without an id, which can't be told apart.
+
+    The files of other months aren't touched.
+    """
+    unnamed = sales.where(F.col("event_id") == "")
+    rows = first_copies.withColumn("processing_time", processing_time()).unionByName(unnamed)
+    loads = store.loads(SALES_TABLE)
+    store.replace_loads(SALES_TABLE, {month: loads.get(month, [])}, rows.where(F.col("event_month") == month))
+
+
+def merge_small_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store both topics in a load per day, as ingest does, then fold each month into one sorted load.
+
+    One row per table and month: the loads before and after, and the rows and units read afterwards.
+    """
+    session.configure(spark)
+    store, results = new_store(spark), []
+    for table, (name, decode, normalize) in TOPICS.items():
+        messages = read_messages(spark, table_path(tables_dir, name))
+        rows = normalize(decode(messages), keep=("sent_at",)).withColumn("load_id", F.date_format("sent_at", "'day'yyyyMMdd"))
+        store.append_loads(table, rows)
+        before = store.loads(table)
+        store.merge_loads(table)
+        after = store.loads(table)
+        counts = spark.createDataFrame(
+            [(month, len(loads), len(after[month])) for month, loads in before.items()],
+            "event_month int, loads_before bigint, loads_after bigint",
+        )
+        found = store.scan(table).groupBy("event_month").agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum("quantity").cast("bigint").alias("total_quantity")
+        )
+        results.append(counts.join(found, "event_month").select(F.lit(table).alias("table_name"), "*"))
+    return results[0].unionByName(results[1])
