@@ -2,6 +2,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -170,6 +171,29 @@ def test_page_text_drops_unlisted_menus_and_notices():
     assert extract(html).split("\n\n") == ["Title", LONG.strip(), "Short.", "More", LONG.strip()]
 
 
+def test_page_text_of_a_page_inside_a_form():
+    html = f"<body><form action=/ id=page><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><select><option>One</select></form>"
+    assert extract(html).split("\n\n") == ["Title", LONG.strip(), LONG.strip()]
+
+
+@pytest.mark.parametrize(
+    "start", ["<section id='comments'><h2>Comments</h2>", "<ol class=commentlist>", "<div class=kommentare>", "<div class=rightcol>"]
+)
+def test_page_text_drops_comments_and_side_columns(start):
+    # The comments are made up for the test.
+    html = f"<article><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></article>{start}<p>Great text, I liked it, all of it, really.</p><p>So did I, thanks.</p>"
+    assert extract(html).split("\n\n") == ["Title", LONG.strip(), LONG.strip()]
+    inside = html.replace("</article>", "") + "</article>"
+    assert extract(inside).split("\n\n") == ["Title", LONG.strip(), LONG.strip()]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='c\" ", '<a ">"', "<div>", "<div>word ", "<b>", "<!", "<title ", "</p", "<form><p>a"])
+def test_page_text_of_broken_pages_takes_seconds_at_most(part):
+    began = time.process_time()
+    assert extract("<p>Text." + part * (1_000_000 // len(part))).startswith("Text.")
+    assert time.process_time() - began < 30
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("plain", "plain"), ("<p>a<script>b", "a"), ("1 < 2", "1 < 2"), ("<nav>a</nav>", "")])
 def test_page_text_of_odd_pages(html, text):
     assert extract(html) == text

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^\"'>]|\"[^\"]*\"|'[^']*'|[\"'])*?)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^\"'>]++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
+    # A tag that never ends takes the rest of the page with it.
+    r"|</?[a-z!?].*"
     r"|(?P<text>[^<]+|<)",
     re.I | re.S,
 )
@@ -32,7 +34,11 @@ _NAME = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
-ASIDE = frozenset("aside button dialog footer form head menu nav select".split())
+ASIDE = frozenset("aside button dialog footer head menu nav select".split())
+#: A form with at least this share of a page's text is a container around the page.
+AROUND = 0.5
+#: Elements below this depth count as part of those above them.
+DEPTH = 100
 #: Words in a class, id or role that hint at the same.
 NOT_CONTENT = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -40,6 +46,8 @@ NOT_CONTENT = frozenset(
     "popup promo related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+#: Parts of joined names, such as "commentlist" and "rightcol", that hint at it too.
+_HINTING = re.compile(r"comment(?!ar(?:y|ies)$)|kommentar|comentario|(?:left|right|side)(?:bar|col|column|panel|rail)")
 #: Elements that run on inside the block around them.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -79,10 +87,11 @@ class Element:
             return
         for kind, name in names:
             words = [x for x in re.split(r"[^a-z]+", name.lower()) if x]
-            listed = sum(x in NOT_CONTENT for x in words)
+            listed = sum(x in NOT_CONTENT or bool(_HINTING.search(x)) for x in words)
             if listed and kind == "id":
+                self.id_hint = HINTED ** (listed / len(words)) ** 2
                 # An id of several words is likely to be made from a title.
-                self.id_hint, self.slug = HINTED ** (listed / len(words)) ** 2, slug_of(name)
+                self.slug = slug_of(name) if listed < len(words) else ""
             elif listed:
                 self.hint = HINTED
 
@@ -105,20 +114,23 @@ def blocks_of(html: str) -> list[Block]:
     blocks: list[Block] = []
     held: list[str] = []
     at: tuple[Element, ...] = ()
+    path: tuple[str, ...] = ()
+    moved = True
     linked = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(held)).split())
         if text:
-            blocks.append(Block(at, tuple(x.label for x in at), text, min(linked, len(text)), bool(at) and at[-1].aside))
+            blocks.append(Block(at, path, text, min(linked, len(text)), bool(at) and at[-1].aside))
         held.clear()
         linked = 0
 
     for token in _TOKEN.finditer(html):
         if text := token["text"]:
-            if not held:
+            if not held and moved:
                 at = tuple(x for x in stack if x.tag not in INLINE)
+                path, moved = tuple(x.label for x in at), False
             held.append(text)
             if any(x.tag == "a" for x in stack):
                 linked += len(text)
@@ -130,6 +142,7 @@ def blocks_of(html: str) -> list[Block]:
             close()
         elif tag == "br":
             held.append(" ")
+        depth = len(stack)
         if token["end"]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i].tag == tag:
@@ -137,6 +150,7 @@ def blocks_of(html: str) -> list[Block]:
                     break
                 if stack[i].tag in _HOLDERS and tag not in _HOLDERS:
                     break
+            moved |= len(stack) < depth
             continue
         for i in range(len(stack) - 1, -1, -1):
             if stack[i].tag in _ENDS.get(tag, ()):
@@ -144,7 +158,9 @@ def blocks_of(html: str) -> list[Block]:
                 break
             if stack[i].tag in _HOLDERS:
                 break
-        if tag not in VOID:
+        moved |= len(stack) < depth
+        if tag not in VOID and len(stack) < DEPTH:
+            moved = True
             aside = tag in ASIDE or tag == "header" and not any(x.tag in ("article", "main") for x in stack)
             stack.append(Element(tag, token["rest"] or "", aside or bool(stack) and stack[-1].aside))
     close()
@@ -156,9 +172,21 @@ def level_of(block: Block) -> int:
     return next((int(x.tag[1]) for x in reversed(block.within) if x.tag in _HEADINGS), 0)
 
 
+def outside_forms(blocks: list[Block]) -> list[Block]:
+    """The blocks without those in forms, unless the form holds most of the page."""
+    inside: dict[Element, int] = {}
+    for block in blocks:
+        for element in block.within:
+            if element.tag == "form":
+                inside[element] = inside.get(element, 0) + len(block.text)
+    least = AROUND * sum(len(block.text) for block in blocks)
+    dropped = {element for element, size in inside.items() if size < least}
+    return [block for block in blocks if dropped.isdisjoint(block.within)] if dropped else blocks
+
+
 def extract(html: str | None) -> str:
     """Main text: the blocks of the article, in page order, two line ends apart; empty if there is none."""
-    blocks = [b for b in blocks_of(html or "") if not b.aside]
+    blocks = outside_forms([b for b in blocks_of(html or "") if not b.aside])
     levels = [level_of(b) for b in blocks]
     for block, level in zip(blocks, levels):
         if level:
