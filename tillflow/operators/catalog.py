@@ -36,8 +36,7 @@ def validity_intervals(products: DataFrame) -> DataFrame:
 def entry_in_effect(events: DataFrame, products: DataFrame, at: str = "sent_at") -> DataFrame:
     """``events`` with the catalogue entry in effect at column ``at``.
 
-    Events whose product has no entry by then are dropped. The intervals are
-    broadcast after a size check, with a salted join beyond it.
+    Events whose product has no entry by then are dropped.
     """
     intervals = validity_intervals(products)
     cond = (F.col(f"_big.{at}") >= F.col("_small.drawn_at")) & (

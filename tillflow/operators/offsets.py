@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow import session
 from tillflow.operators.joins import join_small
 from tillflow.operators.sequences import consecutive_pairs
 
@@ -84,12 +85,13 @@ def resume_points(commits: DataFrame, messages: DataFrame) -> DataFrame:
 def resume_from_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """For each group, every message at or after its position in each partition.
 
-    The resume points are small (groups x partitions) and are broadcast after a
-    size check; each message is matched against its partition's points with a
-    range condition, so a partition holding most of the data is not gathered
-    in one task.
+    The resume points, one per group and partition, are written to a table first. So
+    Spark knows how small they are and broadcasts them, and the messages stay where
+    they lie, however many there are.
     """
-    points = resume_points(commits, messages)
+    folder = session.fresh_dir(messages.sparkSession, "resume-points")
+    resume_points(commits, messages).write.parquet(folder)
+    points = messages.sparkSession.read.parquet(folder)
     cond = F.col("_small.committed_offset").isNull() | (
         F.col("_big.msg_offset") >= F.col("_small.committed_offset")
     )
