@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.tokenizing import release_pieces
 
+#: Whole texts that a task hands to Python at a time.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Hashed weights of the scorer.
 DIMENSIONS = 1 << 18
 #: About how many documents the scorer is trained on, reviewed ones first.
@@ -161,8 +164,12 @@ def score_documents(docs: DataFrame, reviews: DataFrame | None = None, accept: f
     equal scores. ``reviews`` has doc_id and unfit (boolean) for any of the documents; of repeated ones, a
     single unfit counts, and null ones are ignored. The labellers' accuracies come from all documents, the scorer's
     weights from about ``TRAINING_DOCUMENTS`` chosen by a hash. An empty table gives an empty result.
+
+    Texts can be long, so the session's Arrow batches are limited to ``BATCH_ROWS`` rows from then on.
     """
     spark = docs.sparkSession
+    if int(spark.conf.get(_BATCH_SETTING)) > BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
 
     @F.pandas_udf("array<int>")
     def votes(texts: pd.Series) -> pd.Series:
