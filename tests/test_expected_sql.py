@@ -90,6 +90,7 @@ DASHBOARD_CASES = [
     ),
     ("enrich_with_product", catalog.enrich_with_product, catalog.ENRICH_WITH_PRODUCT_SQL),
     ("price_mismatches", catalog.price_mismatches, catalog.PRICE_MISMATCHES_SQL),
+    ("rebuild_catalog", catalog.rebuild_catalog, catalog.REBUILD_CATALOG_SQL),
     (
         "warehouse_stock_flow",
         lambda s, d: dashboard.warehouse_stock_flow(s, d, as_of=AS_OF),

@@ -39,6 +39,7 @@ REJECTED = [
     "2024-01-15 10:00:00+25:00",
     "0000-01-15 10:00:00",
     "2024-1-15 10:00:00",
+    *[text + end for text in ("2024-01-15 10:00:00", "1705312800", "20240115100000") for end in ("\u0085", "\u2028", "\u00a0")],
 ]
 
 

@@ -1,6 +1,6 @@
 """Lenient reading of the event-time text producers put on the wire.
 
-Accepted spellings, with surrounding white space ignored:
+Accepted spellings, with surrounding white space (space, tab, LF, VT, FF, CR) ignored:
 
 * ``yyyy-MM-dd HH:mm:ss`` with a space or ``T`` between date and time, an
   optional fraction and an optional ``Z`` or ``+HH:MM``/``-HH:MM`` offset;
@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted spellings, matched against the text with surrounding white space removed.
-YEAR_FIRST = r"^(\d{4})-(\d{2})-(\d{2})([ T])(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-EPOCH = r"^\d{9,10}$"
-DAY_FIRST_SLASH = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
-DAY_FIRST_DOT = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
-COMPACT = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
-_ZONE_AT_END = r"(Z|[+-]\d{2}:\d{2})$"
+YEAR_FIRST = r"^(\d{4})-(\d{2})-(\d{2})([ T])(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+EPOCH = r"^\d{9,10}\z"
+DAY_FIRST_SLASH = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
+DAY_FIRST_DOT = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
+COMPACT = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\z"
+_ZONE_AT_END = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Spelling codes, and where each keeps its year, month, day, hour, minute, second.
 YEAR_FIRST_FORM, EPOCH_FORM, SLASH_FORM, DOT_FORM, COMPACT_FORM = 1, 2, 3, 4, 5

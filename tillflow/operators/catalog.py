@@ -11,10 +11,13 @@ condition, so no event is paired with more than the one entry it needs.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillflow.functions.money import to_money
+from tillflow.operators.aggregates import folded_name
 from tillflow.operators.joins import join_small
 
 ENTRY = ["name", "category", "price", "base_cost"]
@@ -105,3 +108,42 @@ def catalog_mismatch_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
         )
         .withColumn("mismatch_share", F.col("mismatched") / F.col("sales"))
     )
+
+
+@F.pandas_udf(StringType())
+def tidy_name(names: pd.Series) -> pd.Series:
+    """A name without outer white space, in Unicode NFC form."""
+    return names.fillna("").str.strip().str.normalize("NFC")
+
+
+def rebuild_catalog(sales: DataFrame, arrival: tuple[str, ...]) -> DataFrame:
+    """The catalogue's history as the sales show it: each version of a product, numbered by first appearance.
+
+    ``sales`` are stored rows with the columns ``arrival``, which order them and begin with ``sent_at``. A version is a
+    name, category and price; padding, composition and the case of categories don't matter. It holds until the next
+    one appears. Sales without a price, name or category say nothing about the catalogue. Rows are summed per
+    spelling before names are tidied, so later steps see no more rows than there are spellings.
+    """
+    first = F.struct(*arrival)
+    spellings = (
+        sales.where("price > 0")
+        .groupBy("product_id", "product_name", "category", "price")
+        .agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("sales"))
+    )
+    versions = (
+        spellings.select("product_id", tidy_name("product_name").alias("name"), folded_name("category").alias("category"), "price", "first", "sales")
+        .where("name <> '' AND category <> ''")
+        .groupBy("product_id", "name", "category", "price")
+        .agg(F.min("first").alias("first"), F.sum("sales").cast("bigint").alias("sales"))
+    )
+    in_order = Window.partitionBy("product_id").orderBy("first")
+    return versions.select(
+        "product_id",
+        F.row_number().over(in_order).alias("version"),
+        "name",
+        "category",
+        "price",
+        F.col("first.sent_at").alias("valid_from"),
+        F.lead("first.sent_at").over(in_order).alias("valid_to"),
+        "sales",
+    )

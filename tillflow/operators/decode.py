@@ -89,7 +89,7 @@ def message_lines(messages: DataFrame) -> DataFrame:
         "sent_at",
         (F.col("pos") + 1).cast("int").alias("line_no"),
         "line",
-        F.col("line").rlike(r"^\s*$").alias("is_blank"),
+        F.col("line").rlike(r"^\s*\z").alias("is_blank"),
     )
 
 

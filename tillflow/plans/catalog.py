@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import session
 from tillflow.operators import catalog as C
+from tillflow.operators.decode import KEY
+from tillflow.operators.normalize import normalize_sales
 from tillflow.plans.feed import sale_lines
 from tillflow.sources.catalog import read_products
 from tillflow.sources.messages import table_path
@@ -33,6 +35,12 @@ def catalog_mismatch_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.catalog_mismatch_rates(sale_lines(spark, tables_dir), products(spark, tables_dir))
 
 
+def rebuild_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue and its history, recovered from the sales alone."""
+    arrival = ("sent_at", *KEY)
+    return C.rebuild_catalog(normalize_sales(sale_lines(spark, tables_dir), keep=arrival), arrival)
+
+
 # Expected-result SQL (DuckDB dialect): the latest catalogue entry of every product.
 CURRENT_CATALOG_SQL = """
 SELECT product_id, name, category, price, base_cost, drawn_at
@@ -70,3 +78,20 @@ FROM in_effect
 WHERE rn = 1 AND (sent_name <> name OR sent_category <> category
                   OR sent_price <> CAST(trunc(price * 100) / 100 AS DECIMAL(9,2)))
 """
+
+# Expected-result SQL (DuckDB dialect): every version of a product that its sales show.
+REBUILD_CATALOG_SQL = STORED_SALES_SQL_CTE + """,
+named AS (
+    SELECT product_id, price, struct_pack(s := sent_at, p := topic_partition, o := msg_offset, l := line_no) AS line,
+           nfc_normalize(regexp_replace(product_name, '^\\s+|\\s+$', '', 'g')) AS name,
+           lower(nfc_normalize(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))) AS category
+    FROM accepted WHERE price > 0
+),
+versions AS (
+    SELECT product_id, name, category, price, min(line) AS line, count(*) AS sales
+    FROM named WHERE name <> '' AND category <> '' GROUP BY ALL
+)
+SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS version, name, category, price,
+       line.s AS valid_from, lead(line.s) OVER w AS valid_to, sales
+FROM versions WINDOW w AS (PARTITION BY product_id ORDER BY line)
+"""

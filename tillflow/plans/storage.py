@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import session
+from tillflow.functions import json_fields as J
+from tillflow.operators.copies import fill_from, reconcile, repeat_rows
 from tillflow.operators.decode import decode_movement_lines, decode_sale_lines
 from tillflow.operators.normalize import normalize_sales, normalize_stock_movements, processing_time
 from tillflow.plans.feed import dedupe_sales, stored_movements, stored_sales
@@ -122,3 +124,56 @@ def merge_small_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         results.append(counts.join(found, "event_month").select(F.lit(table).alias("table_name"), "*"))
     return results[0].unionByName(results[1])
+
+
+def repair_table(spark: SparkSession, store: TableStore, name: str, expected: DataFrame) -> DataFrame:
+    """Make a stored table hold the rows of ``expected``, as often as they are there; processing times aside.
+
+    Months that are right aren't touched. One row per month of the repaired table: the rows stored before, the copies
+    that were missing or surplus, and the rows found afterwards.
+    """
+    folder, copies = session.fresh_dir(spark, f"repair-{name}"), reconcile(store.scan(name), expected)
+    copies.write.partitionBy("event_month").parquet(folder)
+    rows = spark.read.schema(copies.schema).parquet(folder)
+    change = F.col("final") - F.col("stored")
+    changes = rows.groupBy("event_month").agg(
+        F.sum("stored").alias("stored_rows"),
+        F.sum(F.greatest(change, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-change, F.lit(0))).alias("surplus_rows"),
+    )
+    wrong = [r["event_month"] for r in changes.where("missing_rows + surplus_rows > 0").select("event_month").collect()]
+    if wrong:
+        loads = store.loads(name)
+        right = repeat_rows(rows.where(F.col("event_month").isin(wrong)).drop("stored"), "final")
+        store.replace_loads(name, {month: loads.get(month, []) for month in wrong}, right)
+    after = store.scan(name).groupBy("event_month").agg(F.count(F.lit(1)).alias("final_rows"))
+    return changes.join(after, "event_month").select(
+        F.lit(name).alias("table_name"), "event_month", "stored_rows", "missing_rows", "surplus_rows", "final_rows"
+    )
+
+
+#: The load that begins to store the channel. It is named like that of a stream, so merges leave it apart.
+CHANNEL_LOAD = "sales-with-channel-0"
+
+
+def sales_with_channel(lines: DataFrame) -> DataFrame:
+    """Decoded sale lines as stored rows, with the text of their field ``channel``; null if it isn't a text."""
+    # Few lines have the field, and only those are parsed once more. Its name may be written with escapes.
+    may_have = F.col("line").contains("channel") | F.col("line").contains("\\u")
+    parsed = F.when(may_have, J.wrapped_json(F.col("line")))
+    channel = F.when(J.is_text(J.type_name(parsed, "channel")), J.text_value(parsed, "channel"))
+    return normalize_sales(lines.withColumn("channel", channel), keep=("channel",))
+
+
+def add_sales_channel(store: TableStore, stored: DataFrame, new: DataFrame) -> None:
+    """Widen the sales table by the channel, fill it in for the rows already there, and append new sales with theirs.
+
+    ``stored`` and ``new`` are rows of ``sales_with_channel``: those of the messages loaded before, and the later ones.
+    It can be run again after a failure, with the same rows.
+    """
+    store.add_column(SALES_TABLE, "channel", "string")
+    loads = {month: [load for load in ids if load != CHANNEL_LOAD] for month, ids in store.loads(SALES_TABLE).items()}
+    loads = {month: ids for month, ids in loads.items() if ids}
+    if loads:
+        store.replace_loads(SALES_TABLE, loads, fill_from(store.scan_loads(SALES_TABLE, loads), stored, "channel"))
+    store.append(SALES_TABLE, new, CHANNEL_LOAD)

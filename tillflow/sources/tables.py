@@ -27,8 +27,9 @@ from collections import defaultdict
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillflow.schemas import TABLE_SCHEMAS
 
@@ -38,7 +39,7 @@ _OF_STREAM = re.compile(r"(.+)-([0-9]+)")
 _HIDDEN = "hidden_loads"
 
 
-def _ddl(schema) -> str:
+def _columns(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
@@ -74,38 +75,61 @@ class TableStore:
             return
         schema = TABLE_SCHEMAS[name]
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._loads_table(name)} ({_ddl(schema)}, load_id string) "
+            f"CREATE TABLE IF NOT EXISTS {self._loads_table(name)} ({_columns(schema)}, load_id string) "
             "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY (event_month, load_id) LOCATION '{self.path(name)}'"
         )
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS SELECT * FROM {self._loads_table(name)}")
 
+    def fields(self, name: str) -> list[StructField]:
+        """The table's columns: the declared ones, then those added later."""
+        declared = TABLE_SCHEMAS[name].fields
+        known = {*TABLE_SCHEMAS[name].names, "load_id"}
+        return [*declared, *(f for f in self.spark.table(self._loads_table(name)).schema.fields if f.name not in known)]
+
+    def add_column(self, name: str, column: str, kind: str) -> None:
+        """Widen the table by a column, unless it has it. It is null in the rows already stored, and in loads without it."""
+        if column not in [f.name for f in self.fields(name)]:
+            self.spark.sql(f"ALTER TABLE {self._loads_table(name)} ADD COLUMNS (`{column}` {kind})")
+        self._hide(name, self._hidden(name))
+
     def append(self, name: str, rows: DataFrame, load_id: str | None = None) -> None:
         """Create the table if needed and add ``rows`` as one load, a new one unless ``load_id`` is given.
 
         Rows are gathered by month first, so that a load has few files; Spark splits months that are large.
         """
         self.create_if_absent(name)
-        self._insert(name, self._as_stored(name, rows, load_id or uuid.uuid4().hex).hint("rebalance", "event_month"))
+        self._insert(name, self._as_stored(name, rows, F.lit(load_id or uuid.uuid4().hex)).hint("rebalance", "event_month"))
 
     def append_loads(self, name: str, rows: DataFrame) -> None:
         """Add many loads in one job, told apart by the column ``load_id``."""
         self.create_if_absent(name)
-        stored = [F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields]
-        self._insert(name, rows.select(*stored, "load_id").hint("rebalance", "event_month", "load_id"))
-
-    def _as_stored(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
-        return rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields], F.lit(load_id).alias("load_id"))
+        self._insert(name, self._as_stored(name, rows, F.col("load_id")).hint("rebalance", "event_month", "load_id"))
+
+    def _as_stored(self, name: str, rows: DataFrame, load_id: Column) -> DataFrame:
+        """``rows`` in the order of the table's columns, the partition's last."""
+        declared, found = TABLE_SCHEMAS[name].names, set(rows.columns)
+        values = {
+            f.name: (F.col(f.name) if f.name in declared or f.name in found else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in self.fields(name)
+        }
+        month = values.pop("event_month")
+        return rows.select(*values.values(), month, load_id.alias("load_id"))
 
     def _insert(self, name: str, load: DataFrame) -> None:
         load.write.insertInto(self._loads_table(name), overwrite=True)
 
     def scan(self, name: str) -> DataFrame | None:
-        """The table's rows with the declared schema, or None when it does not exist."""
+        """The table's rows, or None when it does not exist. Columns added to it come after the declared ones."""
         if not self.exists(name):
             return None
         self.spark.catalog.refreshTable(self._loads_table(name))
-        return self.spark.table(self.qualified(name)).select(*TABLE_SCHEMAS[name].names)
+        return self.spark.table(self.qualified(name)).select(*[f.name for f in self.fields(name)])
+
+    def scan_loads(self, name: str, loads: dict[int, list[str]]) -> DataFrame:
+        """The rows of some loads (by month)."""
+        chosen = [(F.col("event_month") == month) & F.col("load_id").isin(ids) for month, ids in loads.items()]
+        return self.spark.table(self._loads_table(name)).where(reduce(or_, chosen)).select(*[f.name for f in self.fields(name)])
 
     def _hidden(self, name: str) -> dict[int, list[str]]:
         """Loads per month that the view hides."""
@@ -153,7 +177,7 @@ class TableStore:
         new = uuid.uuid4().hex
         self._hide(name, {month: [new] for month in old})
         keys = ["event_month", "load_id", "event_time", "product_id"]
-        load = self._as_stored(name, rows.where(F.col("event_month").isin(list(old))), new)
+        load = self._as_stored(name, rows.where(F.col("event_month").isin(list(old))), F.lit(new))
         self._insert(name, load.repartitionByRange("event_month", "event_time", "product_id").sortWithinPartitions(*keys))
         self._hide(name, old)
         self._drop_hidden(name)
@@ -171,9 +195,7 @@ class TableStore:
         old = {month: [load for load in ids if load not in apart] for month, ids in loads.items()}
         old = {month: ids for month, ids in old.items() if len(ids) > 1}
         if old:
-            folded = [(F.col("event_month") == month) & F.col("load_id").isin(ids) for month, ids in old.items()]
-            rows = self.spark.table(self._loads_table(name)).where(reduce(or_, folded))
-            self.replace_loads(name, old, rows)
+            self.replace_loads(name, old, self.scan_loads(name, old))
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
