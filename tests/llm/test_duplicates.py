@@ -2,6 +2,8 @@ import hashlib
 import random
 from collections import defaultdict
 
+import xxhash
+
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
 from tillflow.llm.components import connected_components
 from tillflow.llm.exact_dedup import exact_duplicates
@@ -61,6 +63,27 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert {x["doc_id"] for x in linked if x["kept"]} == set(want.values())
 
 
+def test_lone_pairs_are_linked_up_to_the_distance(spark):
+    r, rows = random.Random(6), {}
+    for i in range(600):
+        first = r.getrandbits(64) - 2**63
+        rows[2 * i] = first
+        flips = sum(1 << b for b in r.sample(range(64), i % 5))
+        rows[2 * i + 1] = ((first ^ flips) + 2**63) % 2**64 - 2**63
+    linked = link_near_duplicates(spark.createDataFrame(list(rows.items()), "doc_id long, fingerprint long")).collect()
+    assert {x["doc_id"]: x["component_id"] for x in linked} == {i: i if i // 2 % 5 > 2 else i // 2 * 2 for i in rows}
+
+
+def test_fingerprints_match_a_count_of_each_bit():
+    for text in [*filter(None, ODD_TEXTS), prose(3), prose(4, 1000), "a b", "a b c", "a b c d"]:
+        words = lowered(text).encode().split()
+        n = min(3, len(words))
+        shingles = [b" ".join(words[i : i + n]) for i in range(len(words) - n + 1)] if words else []
+        hashes = [xxhash.xxh64_intdigest(x, 42) for x in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert fingerprint(text) % 2**64 == bits
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = documents(spark, [*ODD_TEXTS, prose(1, 400), prose(1, 400) + " end"])
     marked = docs.select("doc_id", "text", fingerprint_column("text").alias("fingerprint"))

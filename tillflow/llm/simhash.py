@@ -3,12 +3,13 @@
 Two 64-bit fingerprints that differ in at most ``k`` bits, laid out on a ring of
 ``m`` segments, have a place from which every chain of ``l`` segments holds at
 most ``l * k / m`` differences. The first segments of that chain, as long as the
-budget is below one, are therefore equal. Fingerprints that share no such chain
-with another one have no partner and leave here, which is nearly all of them.
+budget is below one, are therefore equal. Fingerprints meet by these equal segments.
 
-The full Hamming check of the others needs no pairs either: fingerprints at most
-``k`` bits apart are those that meet at a common point within ``k / 2`` bits of
-each. Each goes to the points it can reach by flipping bits outside the chains it
+Where just two meet, which is how most chance meetings are, the pair must keep
+within the growing budgets of all longer chains, up to the whole ring. That is the
+Hamming check. Where more meet, they aren't compared in pairs: fingerprints at most
+``k`` bits apart are those that reach a common point within ``k / 2`` bits of
+each. Each goes to the points it can reach by flipping bits outside the segments it
 shares. However many near copies a text has, few of them meet at any one point.
 """
 
@@ -27,7 +28,7 @@ from tillflow.llm.components import connected_components
 from tillflow.llm.staging import stage
 
 BITS = 64
-SEGMENTS = 8
+SEGMENTS = 16
 #: Largest number of differing bits; each fingerprint then reaches half as many.
 MAX_DISTANCE = 2
 
@@ -88,18 +89,43 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     return link_near_duplicates(marked).where("kept").select("document.*")
 
 
+def _chain_bits(start: int, length: int) -> int:
+    """The bits of ``length`` segments of the ring from ``start`` on."""
+    width = BITS // SEGMENTS
+    return sum(1 << ((start + i) % SEGMENTS * width + b) for i in range(length) for b in range(width))
+
+
+def _within_budgets(a: str, b: str) -> Column:
+    """Whether the differences of a pair keep within the budget of every chain from its ``start`` on."""
+    budgets = {length * MAX_DISTANCE // SEGMENTS: length for length in range(1, SEGMENTS + 1)}
+    within = F.lit(True)
+    for budget, longest in budgets.items():
+        masks = F.array(*[F.lit(_signed(_chain_bits(start, longest))) for start in range(SEGMENTS)])
+        differing = F.col(a).bitwiseXOR(F.col(b)).bitwiseAND(masks[F.col("start")])
+        within = within & (F.bit_count(differing) <= budget)
+    return within
+
+
 def _links(distinct: DataFrame) -> DataFrame:
     """Edges (a, b) that join all distinct fingerprints within ``MAX_DISTANCE`` of each other."""
-    width = BITS // SEGMENTS
     equal = -(-SEGMENTS // MAX_DISTANCE) - 1  # segments before the budget reaches one difference
     chains = []
     for start in range(SEGMENTS):
-        bits = sum(1 << ((start + i) % SEGMENTS * width + b) for i in range(equal) for b in range(width))
+        bits = _chain_bits(start, equal)
         chain = F.col("fingerprint").bitwiseAND(F.lit(_signed(bits)))
         chains.append(F.struct(F.lit(start).alias("start"), chain.alias("chain"), F.lit(_signed(~bits)).alias("free")))
     spread = distinct.select("fingerprint", F.inline(F.array(*chains)))
-    shared = spread.groupBy("start", "chain").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    free = spread.join(shared, ["start", "chain"], "left_semi").groupBy("fingerprint").agg(F.bit_or("free").alias("free"))
+    met = spread.groupBy("start", "chain").agg(
+        F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")
+    )
+    shared = stage(met.where("n > 1"), "shared-chains")
+    pairs = shared.where((F.col("n") == 2) & _within_budgets("a", "b")).select("a", "b")
+    crowded = spread.join(shared.where("n > 2"), ["start", "chain"], "left_semi")
+    return pairs.unionByName(_links_by_points(crowded.groupBy("fingerprint").agg(F.bit_or("free").alias("free"))))
+
+
+def _links_by_points(free: DataFrame) -> DataFrame:
+    """Edges between fingerprints that reach a common point by flipping at most one of their ``free`` bits."""
     bits = [F.lit(_signed(1 << b)) for b in range(BITS)]
     flips = F.filter(F.array(*bits), lambda bit: F.col("free").bitwiseAND(bit) != 0)
     points = F.concat(F.array("fingerprint"), F.transform(flips, lambda bit: F.col("fingerprint").bitwiseXOR(bit)))
