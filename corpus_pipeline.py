@@ -8,6 +8,8 @@ before the next one reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.llm.decontamination import drop_contaminated, find_contamination
@@ -18,8 +20,15 @@ from tillflow.llm.simhash import drop_near_duplicates
 from tillflow.llm.staging import stage
 
 
+def keeping_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` takes, with all columns of ``docs`` as they were, also those named like one that it adds."""
+    apart = docs.toDF(*[c if c in ("doc_id", "text", "source") else f"own_{i}" for i, c in enumerate(docs.columns)])
+    return choose(apart).select(*apart.columns).toDF(*docs.columns)
+
+
 def keep_fit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return score_documents(docs, document_reviews(spark, sf_dir)).where("accepted").select(*docs.columns)
+    reviews = document_reviews(spark, sf_dir)
+    return keeping_columns(docs, lambda rows: score_documents(rows, reviews).where("accepted"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,11 +36,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return drop_contaminated(find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return keeping_columns(docs, lambda rows: drop_contaminated(find_contamination(rows, benchmark)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return repeat_by_copies(mix_sources(docs)).select(*docs.columns)
+    return keeping_columns(docs, lambda rows: repeat_by_copies(mix_sources(rows)))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
