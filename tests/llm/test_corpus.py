@@ -207,3 +207,13 @@ def test_pipeline_writes_what_its_stages_keep(spark, sf0001):
     written = corpus_pipeline.run(spark, sf0001)
     assert 0 < written.count() and written.where("n_tokens < 1").count() == 0
     assert written.join(fit, "doc_id", "left_anti").count() == 0
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark, sf0001):
+    names = ["quality", "accepted", "contamination", "size", "source_size", "target", "copies", "fingerprint", "kept"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    for _, apply in corpus_pipeline.STAGES[:-1]:
+        kept = apply(spark, docs, sf0001)
+        assert kept.columns == docs.columns and kept.count() > 0
+        assert kept.distinct().join(docs, docs.columns, "left_anti").count() == 0
