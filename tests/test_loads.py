@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import messages, movement, sale
 from tillflow.operators import decode as D
@@ -10,7 +11,7 @@ from tillflow.schemas import SALES_TABLE, WAREHOUSE_TOPIC
 from tillflow.sources.messages import read_message_stream
 from tillflow.sources.tables import TableStore, read_table
 from tillflow.streaming import jobs
-from tillflow.streaming.ingest import topic_ingest
+from tillflow.streaming.ingest import decoded, topic_ingest
 
 UTC = dt.timezone.utc
 
@@ -143,3 +144,19 @@ def test_routed_events_reach_their_topics_and_decode(spark, sf0001, workdir):
     sales = [r["value"] for r in rows if r["topic"] != WAREHOUSE_TOPIC]
     assert D.rejects(D.decode_movement_lines(messages(spark, moves))).count() == 0
     assert D.rejects(D.decode_sale_lines(messages(spark, sales))).count() == 0
+
+
+def test_a_single_large_file_is_decoded_by_several_tasks(spark, workdir):
+    # Made-up texts that compress badly, in one row group.
+    text = F.concat_ws("", *[F.sha2(F.concat(F.col("id"), F.lit(f"-{i}")), 256) for i in range(8)])
+    rows = spark.range(20_000, numPartitions=1).select(
+        F.lit(0).alias("topic_partition"), F.col("id").alias("msg_offset"), F.current_timestamp().alias("sent_at"), text.alias("value")
+    )
+    rows.write.parquet(f"{workdir}/large/sales")
+    stream = decoded(read_message_stream(spark, f"{workdir}/large/sales"), SALES_TABLE)
+    tasks = []
+    query = stream.writeStream.foreachBatch(
+        lambda lines, _: tasks.append(lines.select(F.spark_partition_id()).distinct().count())
+    ).option("checkpointLocation", f"{workdir}/large/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert len(tasks) == 1 and tasks[0] > 1
