@@ -158,3 +158,47 @@ def test_parsed_times_match_plain_decoder(spark, sf0001):
     }
     for key, value in expected.items():
         assert got[key] == value
+
+
+def test_lines_next_to_the_plain_form(spark):
+    # Made-up lines, some of them damaged: each differs a little from a flat object of wire fields without escapes.
+    plain = sale()
+    cut = plain[:-1]
+    values = [
+        plain,
+        " " + plain + "\t",
+        plain.replace(": ", ":").replace(", ", ","),
+        plain.replace("Чайник", "\\u0427\\\"айник\\n"),
+        plain.replace('"s-1"', '"s {1}, \\\\"'),
+        cut + ', "quantity": 5}',
+        cut + ', "quantity": "5"}',
+        cut + ', "quantity": null}',
+        cut + ', "price": 7}',
+        cut + ",}",
+        cut + " }",
+        cut,
+        plain + "}",
+        "{}",
+        "{,}",
+        sale(quantity=0, price=-0.0, product_id=999999999999999999),
+        sale(product_id=9223372036854775807),
+        sale(price=9999999.99, discount=0.0000001, total=12345678901),
+        plain.replace('"quantity": 2', '"quantity": 02'),
+        plain.replace('"quantity": 2', '"quantity": -0'),
+        plain.replace("100.5", "100."),
+        plain.replace("100.5", "1.005e2"),
+        sale(quantity=True),
+        sale(channel="web"),
+    ]
+    wire = [r.asDict() for r in D.decode_sales(messages(spark, values)).orderBy("msg_offset").collect()]
+    # An unknown field keeps a line from being read as a plain one, and must change nothing else.
+    other = [v.replace("{", '{"note": 1, ', 1) if v.strip().startswith('{"') else v for v in values]
+    assert wire == [r.asDict() for r in D.decode_sales(messages(spark, other)).orderBy("msg_offset").collect()]
+    assert [r["msg_offset"] for r in wire if r["reject_reason"] == "malformed"] == [9, 11, 12, 14, 18, 20]
+    assert wire[5]["quantity"] == 5 and wire[6]["reject_reason"] == "wrong_type" and wire[7]["quantity"] == 0
+
+
+def test_storing_keeps_the_text_of_rejected_lines_only(spark):
+    lines = D.storable(D.decode_sale_lines(messages(spark, [sale(), "{bad"])))
+    assert [r["line"] for r in lines.orderBy("msg_offset").collect()] == [None, "{bad"]
+    assert [r["line"] for r in D.rejects(lines).collect()] == ["{bad"] and normalize_sales(lines).count() == 1
