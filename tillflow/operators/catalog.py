@@ -48,12 +48,16 @@ def entry_in_effect(events: DataFrame, products: DataFrame, at: str = "sent_at")
     return join_small(events, intervals, ["product_id"], cond).drop("valid_to")
 
 
+def accepted_sales(lines: DataFrame) -> DataFrame:
+    """Accepted sale lines with the columns that ``enrich_with_product`` reads. A stream decodes no others then."""
+    return lines.where(F.col("outcome") == "accepted").select(
+        "topic_partition", "msg_offset", "line_no", "sent_at", "event_id", "product_id", "outcome"
+    )
+
+
 def enrich_with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Accepted sale lines with the catalogue entry in effect when sent."""
-    accepted = lines.where(F.col("outcome") == "accepted").select(
-        "topic_partition", "msg_offset", "line_no", "sent_at", "event_id", "product_id"
-    )
-    return entry_in_effect(accepted, products).select(
+    return entry_in_effect(accepted_sales(lines), products).select(
         "topic_partition", "msg_offset", "line_no", "event_id", "product_id", "drawn_at", *ENTRY
     )
 
