@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tillflow import session
 from tillflow.functions import json_fields as J
 from tillflow.operators.copies import fill_from, reconcile, repeat_rows
-from tillflow.operators.decode import decode_movement_lines, decode_sale_lines
+from tillflow.operators.decode import KEY, decode_movement_lines, decode_sale_lines
 from tillflow.operators.normalize import normalize_sales, normalize_stock_movements, processing_time
-from tillflow.plans.feed import dedupe_sales, stored_movements, stored_sales
+from tillflow.operators.quality import first_copy_per_event
+from tillflow.plans.feed import stored_movements, stored_sales
 from tillflow.schemas import MOVEMENTS_TABLE, SALES_TABLE
-from tillflow.sources.messages import read_messages, table_path
+from tillflow.sources.messages import read_messages, spread, table_path
 from tillflow.sources.tables import TableStore, read_table, rewrite_clustered
 
 
@@ -83,10 +84,21 @@ def cluster_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, paths[SALES_TABLE], SALES_TABLE)
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """``rows``, written to a new folder and read from there. For rows that are used more than once and costly to decode."""
+    folder = session.fresh_dir(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def replace_sales_month(spark: SparkSession, tables_dir: str, month: int = 202610) -> DataFrame:
     """Store all sales, then rebuild one month of them without repeated events; the table as it is afterwards."""
-    store = ingest_batch(spark, tables_dir, tables=(SALES_TABLE,))
-    rebuild_month(store, stored_sales(spark, tables_dir), dedupe_sales(spark, tables_dir), month)
+    session.configure(spark)
+    store, arrival = new_store(spark), ("sent_at", *KEY)
+    messages = read_messages(spark, table_path(tables_dir, "sales_messages"))
+    rows = staged(normalize_sales(decode_sale_lines(spread(messages)), keep=arrival))
+    store.append(SALES_TABLE, rows)
+    rebuild_month(store, rows.drop(*arrival), first_copy_per_event(rows, arrival), month)
     return store.scan(SALES_TABLE)
 
 
