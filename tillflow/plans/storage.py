@@ -122,7 +122,7 @@ def merge_small_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, results = new_store(spark), []
     for table, (name, decode, normalize) in TOPICS.items():
         messages = read_messages(spark, table_path(tables_dir, name))
-        rows = normalize(decode(messages), keep=("sent_at",)).withColumn("load_id", F.date_format("sent_at", "'day'yyyyMMdd"))
+        rows = normalize(decode(spread(messages)), keep=("sent_at",)).withColumn("load_id", F.date_format("sent_at", "'day'yyyyMMdd"))
         store.append_loads(table, rows)
         before = store.loads(table)
         store.merge_loads(table)
