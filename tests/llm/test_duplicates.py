@@ -2,12 +2,13 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pandas as pd
 import xxhash
 
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents, prose
 from tillflow.llm.components import connected_components
 from tillflow.llm.exact_dedup import exact_duplicates
-from tillflow.llm.passages import repeated_passages
+from tillflow.llm.passages import earlier_holders, repeated_passages, seed_tables, seeds_of, word_hashes
 from tillflow.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_column, link_near_duplicates
 
 
@@ -148,3 +149,20 @@ def test_common_phrases_do_not_hide_a_passage(spark):
     rows = repeated_passages(documents(spark, early + late)).collect()
     n = len(early)
     assert {(r["source_id"] - n, r["doc_id"] - n) for r in rows} == {(i, i + 30) for i in range(30)}
+
+
+def test_seeds_of_many_texts_come_in_one_table():
+    texts = [prose(i, 40) for i in range(50)] + [None, ""]
+    [table] = seed_tables(iter([pd.DataFrame({"doc_id": range(len(texts)), "text": texts})]))
+    for doc_id, text in enumerate(texts):
+        seed, at, near = seeds_of(word_hashes(text))
+        mine = table[table["doc_id"] == doc_id]
+        assert (mine["seed"].tolist(), mine["at"].tolist(), mine["near"].tolist()) == (seed.tolist(), at.tolist(), near.tolist())
+
+
+def test_seeds_are_shuffled_once_and_without_structs(spark):
+    seeds = spark.createDataFrame([(7, 1, 3, 10), (7, 1, 5, 20), (7, 2, 0, 30)], "seed long, near long, at int, doc_id long")
+    plan = earlier_holders(seeds)._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert len(plan) == 2 and "struct(" in plan[0] and "struct(" not in plan[1]
+    rows = {r["doc_id"]: (r["first"], r["last"]) for r in earlier_holders(seeds).collect()}
+    assert rows == {10: (None, None), 20: ((10, 3, 1), (10, 3, 1)), 30: ((10, 3, 1), (20, 5, 1))}
