@@ -202,3 +202,18 @@ def test_storing_keeps_the_text_of_rejected_lines_only(spark):
     lines = D.storable(D.decode_sale_lines(messages(spark, [sale(), "{bad"])))
     assert [r["line"] for r in lines.orderBy("msg_offset").collect()] == [None, "{bad"]
     assert [r["line"] for r in D.rejects(lines).collect()] == ["{bad"] and normalize_sales(lines).count() == 1
+
+
+@pytest.mark.parametrize("decode", [D.decode_sale_lines, D.decode_movement_lines])
+def test_no_decoding_step_is_too_long_for_the_jvm_to_compile(spark, tmp_path, decode):
+    messages(spark, [sale()]).write.parquet(f"{tmp_path}/messages")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Only plans that don't adapt know their code before they run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = D.storable(decode(spark.read.parquet(f"{tmp_path}/messages")))
+        stages = lines._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000
